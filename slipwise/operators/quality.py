@@ -85,9 +85,9 @@ def unsafe_text_fields(bettor: DataFrame, slip: DataFrame) -> DataFrame:
     return exploded.where(contains_line_breaking_text(F.col("value")))
 
 
-# Layouts of the national tax document.
-FORMATTED_DOCUMENT = r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}$"
-DIGITS_DOCUMENT = r"^[0-9]{11}$"
+# Layouts of the national tax document (\A and \z: no line break may follow).
+FORMATTED_DOCUMENT = r"\A[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\z"
+DIGITS_DOCUMENT = r"\A[0-9]{11}\z"
 
 
 def document_format(document: Column) -> Column:

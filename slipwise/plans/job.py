@@ -52,12 +52,16 @@ def load_exports(spark: SparkSession, input_root: str, fmt: str = "parquet") ->
     return load_tables(spark, input_root, fmt=fmt)
 
 
-def build_report(exports: Exports, parameters: str | None, exact: bool = True) -> tuple[str, int | None, DataFrame]:
-    """Chooses and builds the report for the raw parameter text."""
-    spark = exports.bettor.sparkSession
+def resolve_parameters(spark: SparkSession, parameters: str | None) -> dict:
+    """Mode and id of the raw parameter text; raises on invalid parameters."""
     resolved = resolve_text(spark, "{}" if parameters is None else parameters)
     if resolved["mode"] == "error":
         raise InvalidParametersError(f"{resolved['error']}: parameters {parameters!r}, client id {resolved['id_text']!r}")
+    return resolved
+
+
+def build_report(exports: Exports, resolved: dict, exact: bool = True) -> tuple[str, int | None, DataFrame]:
+    """Builds the full or the investigation report chosen by ``resolved``."""
     if resolved["mode"] == "full":
         return "full", None, full_report(exports.bettor, exports.slip, exact)
     report = investigation_report(exports.bettor, exports.slip, resolved["id_text"], exact)
@@ -74,15 +78,13 @@ def run(
     exact: bool = True,
 ) -> JobResult:
     """Runs the report job and publishes ``output_dir/file_name``."""
-    resolved = resolve_text(spark, "{}" if parameters is None else parameters)
-    if resolved["mode"] == "error":
-        raise InvalidParametersError(f"{resolved['error']}: parameters {parameters!r}, client id {resolved['id_text']!r}")
+    resolved = resolve_parameters(spark, parameters)
     exports = load_exports(spark, input_root, fmt)
     register_tables(exports)
-    mode, client_id, report = build_report(exports, parameters, exact)
+    mode, client_id, report = build_report(exports, resolved, exact)
     count = publish(report, output_dir, file_name)
     log.info("report mode=%s client=%s lines=%d", mode, client_id, count)
     return JobResult(mode, client_id, count, f"{output_dir.rstrip('/')}/{file_name}", report)
 
 
-__all__ = ["InvalidParametersError", "JobResult", "NoTransactionsError", "build_report", "load_exports", "run"]
+__all__ = ["InvalidParametersError", "JobResult", "NoTransactionsError", "build_report", "load_exports", "resolve_parameters", "run"]

@@ -15,6 +15,7 @@ CASES = [
     ('{"investigationClientIdt":99999}', "client", 99999, None),
     ('{"investigationClientIdt":""}', "error", None, "invalid_client_id"),
     ('{"investigationClientIdt":" 12"}', "error", None, "invalid_client_id"),
+    ('{"investigationClientIdt":"12\\n"}', "error", None, "invalid_client_id"),
     ('{"investigationClientIdt":"cliente-447"}', "error", None, "invalid_client_id"),
     ('{"investigationClientIdt":"9223372036854775808"}', "error", None, "invalid_client_id"),
     ('{"investigationClientIdt":true}', "error", None, "invalid_client_id"),

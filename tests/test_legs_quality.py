@@ -65,10 +65,10 @@ def test_quarantine_reasons(spark):
 
 
 def test_document_formats(spark):
-    docs = ["001.002.003-04", "01234567890", "001.002.003.04", " 001.002.003-04", "", None, "0123456789０"]
+    docs = ["001.002.003-04", "01234567890", "001.002.003.04", " 001.002.003-04", "", None, "0123456789０", "01234567890\n"]
     b = bettors(spark, [(i, "x", d) for i, d in enumerate(docs)])
     got = [r["doc_format"] for r in Q.document_format_check(b).orderBy("idt_client").collect()]
-    assert got == ["formatted", "digits", "other", "other", "missing", "missing", "other"]
+    assert got == ["formatted", "digits", "other", "other", "missing", "missing", "other", "other"]
 
 
 def test_duplicates_and_inactive(spark):
