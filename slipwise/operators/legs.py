@@ -2,9 +2,9 @@
 
 ``slip_leg`` links slips to bets.  One bet (a cup final, say) can appear on a
 large share of all legs, so every aggregation by bet is partial on the map
-side, and joins to ``wager`` are left to Spark's size-checked broadcast or, for
-large bet tables, to a sort-merge join whose skewed partitions adaptive
-execution splits.
+side, and row-level joins to ``wager`` salt the hot bets over many tasks
+(:func:`slipwise.operators.skew.skew_join`); Spark still broadcasts the bet
+table on its own when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from slipwise.operators.skew import skew_join
 from slipwise.schema import MEASURE, MULTIPLE, SIMPLE
 
 
@@ -31,8 +32,7 @@ def slip_legs(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> DataFra
     slips = slip.select("idt_ticket", "idt_client", "cod_ticket_type", "num_final_odd")
     bets = wager.select("idt_bet", "num_odd", "des_bet")
     return (
-        slip_leg.join(slips, "idt_ticket", "inner")
-        .join(bets, "idt_bet", "inner")
+        skew_join(slip_leg.join(slips, "idt_ticket", "inner"), bets, "idt_bet", "inner")
         .select("idt_ticket_bet", "idt_ticket", "idt_bet", "idt_client", "cod_ticket_type", "num_final_odd", "num_odd", "des_bet")
     )
 
@@ -61,7 +61,7 @@ def orphan_legs(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> DataF
     """Legs pointing to a slip or a bet that does not exist."""
     slips = slip.select("idt_ticket").distinct().withColumn("_slip", F.lit(True))
     bets = wager.select("idt_bet").withColumn("_bet", F.lit(True))
-    tagged = distinct_legs(slip_leg).join(slips, "idt_ticket", "left").join(bets, "idt_bet", "left")
+    tagged = skew_join(distinct_legs(slip_leg).join(slips, "idt_ticket", "left"), bets, "idt_bet", "left")
     missing = (
         F.when(F.col("_slip").isNull() & F.col("_bet").isNull(), F.lit("both"))
         .when(F.col("_slip").isNull(), F.lit("slip"))
@@ -140,7 +140,7 @@ def slip_odds_check(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> D
         F.col("num_final_odd").isNotNull()
     )
     bets = wager.select("idt_bet", "num_odd")
-    legs = distinct_legs(slip_leg).select("idt_ticket_bet", "idt_ticket", "idt_bet").join(bets, "idt_bet", "left")
+    legs = skew_join(distinct_legs(slip_leg).select("idt_ticket_bet", "idt_ticket", "idt_bet"), bets, "idt_bet", "left")
     per_slip = legs.groupBy("idt_ticket").agg(
         F.count(F.lit(1)).alias("leg_count"),
         F.count("num_odd").alias("_priced"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slipwise.functions.text import contains_line_breaking_text
 from slipwise.operators.selection import CLIENT, active_clients, report_columns
+from slipwise.operators.skew import skew_join
 from slipwise.schema import LOST, MULTIPLE, PENDING, SIMPLE, SLIP, WON
 
 KNOWN_TYPES = (SIMPLE, MULTIPLE)
@@ -26,11 +27,15 @@ def _unknown(code: Column, known: tuple[int, ...]) -> Column:
 
 
 def orphan_slips(bettor: DataFrame, slip: DataFrame) -> DataFrame:
-    """Slip rows the report drops: null client or a client no bettor row has."""
-    known = bettor.select(CLIENT).distinct().withColumn("_known", F.lit(True))
-    tagged = slip.join(known, CLIENT, "left")
-    reason = F.when(F.col(CLIENT).isNull(), F.lit("null_client")).when(F.col("_known").isNull(), F.lit("unknown_client"))
-    return tagged.where(F.col("_known").isNull()).select(*[f.name for f in SLIP.fields], reason.alias("reason"))
+    """Slip rows the report drops: null client or a client no bettor row has.
+
+    A left anti-join: a NULL key never matches, so null-client rows are kept
+    too.  The slips of a client owning a large share of all slips are salted
+    over many tasks.
+    """
+    orphans = skew_join(slip, bettor.select(CLIENT).distinct(), CLIENT, "left_anti")
+    reason = F.when(F.col(CLIENT).isNull(), F.lit("null_client")).otherwise(F.lit("unknown_client"))
+    return orphans.select(*[f.name for f in SLIP.fields], reason.alias("reason"))
 
 
 def inactive_bettors(bettor: DataFrame, slip: DataFrame) -> DataFrame:
@@ -127,9 +132,16 @@ def known_clients(bettor: DataFrame) -> DataFrame:
     return bettor.select(CLIENT).distinct().withColumn("_known", F.lit(True))
 
 
-def flag_slips(slips: DataFrame, known: DataFrame) -> DataFrame:
-    """(idt_ticket, idt_client, reason) for each slip row and reason that applies."""
-    tagged = slips.join(known, CLIENT, "left")
+def flag_slips(slips: DataFrame, known: DataFrame, salted: bool = True) -> DataFrame:
+    """(idt_ticket, idt_client, reason) for each slip row and reason that applies.
+
+    ``salted`` spreads hot clients over many tasks; a stream, whose batches
+    are bounded, joins plainly.
+    """
+    if salted:
+        tagged = skew_join(slips, known, CLIENT, "left")
+    else:
+        tagged = slips.join(known, CLIENT, "left")
     return tagged.select(
         "idt_ticket", CLIENT, F.explode(quarantine_reasons(F.col("_known"))).alias("reason")
     )

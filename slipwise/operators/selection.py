@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipwise.operators.skew import skew_join
+
 
 CLIENT = "idt_client"
 CLIENT_FIELDS = ("idt_client", "nam_client", "num_document")
@@ -50,18 +52,26 @@ def client_ids(bettor: DataFrame) -> DataFrame:
     return bettor.select(CLIENT).distinct()
 
 
-def client_tickets(bettor: DataFrame, slip: DataFrame) -> DataFrame:
+def client_tickets(bettor: DataFrame, slip: DataFrame, hot: list | None = None) -> DataFrame:
     """Inner join of clients and their slips with the 3 + 5 report columns.
 
     Repeated slip rows stay repeated; a repeated bettor row does not multiply.
+    The slips of a client owning a large share of all slips are spread over
+    many tasks (see :func:`slipwise.operators.skew.skew_join`).
     """
     tickets = slip.select(CLIENT, *TICKET_FIELDS).where(F.col(CLIENT).isNotNull())
-    return report_columns(bettor).join(tickets, CLIENT, "inner").select(*CLIENT_FIELDS, *TICKET_FIELDS)
+    return skew_join(tickets, report_columns(bettor), CLIENT, "inner", hot=hot).select(*CLIENT_FIELDS, *TICKET_FIELDS)
 
 
 def filter_client(bettor: DataFrame, slip: DataFrame, client_id: int) -> DataFrame:
-    """The joined slip rows of one client: the slice an investigation works on."""
-    return client_tickets(restrict(bettor, client_id), restrict(slip, client_id))
+    """The joined slip rows of one client: the slice an investigation works on.
+
+    Both scans are filtered on the id.  One id has at most one identity row,
+    a proven bound, so that side is broadcast and the slips are not shuffled.
+    """
+    tickets = restrict(slip, client_id).select(CLIENT, *TICKET_FIELDS)
+    identity = F.broadcast(report_columns(restrict(bettor, client_id)))
+    return tickets.join(identity, CLIENT, "inner").select(*CLIENT_FIELDS, *TICKET_FIELDS)
 
 
 def filter_ticket_type(slip: DataFrame, ticket_type: int) -> DataFrame:

@@ -33,7 +33,7 @@ ID_KEY = "investigationClientIdt"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _JSON_SCALAR = rf"(?:{_JSON_STRING}|{_JSON_NUMBER}|null|true|false)"
-PARAMETERS_GRAMMAR = rf'\A[ \t\r\n]*\{{[ \t\r\n]*(?:"{ID_KEY}"[ \t\r\n]*:[ \t\r\n]*{_JSON_SCALAR}[ \t\r\n]*)?\}}[ \t\r\n]*$'
+PARAMETERS_GRAMMAR = rf'\A[ \t\r\n]*\{{[ \t\r\n]*(?:"{ID_KEY}"[ \t\r\n]*:[ \t\r\n]*{_JSON_SCALAR}[ \t\r\n]*)?\}}[ \t\r\n]*\z'
 CLIENT_ID_TEXT = r"\A[+-]?[0-9]+\z"
 
 RESOLUTION_COLUMNS = ("mode", "idt_client", "error", "id_text")

@@ -1,8 +1,9 @@
 """Writing and publishing the report as one ordered text file.
 
-``write_lines`` sorts the lines in parallel (range partitioning) and streams
-the sorted partitions, in order, into exactly one part file; the single writer
-is inherent to a one-file report, everything before it stays parallel.
+``write_lines`` sorts the lines in parallel (range partitioning), keeps the
+sorted partitions in the checkpoint folder and streams them, in partition
+order, into exactly one part file: the single writer is inherent to a one-file
+report, and it only copies -- aggregation, rendering and sorting stay parallel.
 
 ``publish`` stages the file in a folder beside the target and moves it onto the
 target name only once it is complete, so a failed or stopped run leaves the
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from slipwise.operators.ordering import number_sorted_rows
 from slipwise.sources.storage import (
+    checkpoint_dir,
     delete_path,
     file_system,
     hadoop_path,
@@ -33,16 +35,33 @@ log = logging.getLogger(__name__)
 REPORT_ORDER = ("idt_client", "line_no")
 
 
-def write_lines(lines: DataFrame, folder: str, order: tuple[str, ...] = REPORT_ORDER, line_col: str = "line") -> int:
+def write_lines(
+    lines: DataFrame,
+    folder: str,
+    order: tuple[str, ...] = REPORT_ORDER,
+    line_col: str = "line",
+    presort: bool = True,
+) -> int:
     """Writes ``line_col`` in ``order`` as exactly one text file in ``folder``.
 
     Earlier contents of the folder are replaced.  Returns the number of lines
     written, observed during the write (no separate counting job).
+
+    With ``presort`` the lines are range-partitioned and sorted by many tasks
+    and checkpointed, so the one writing task only streams sorted partitions
+    in order; without it that task also sorts each range partition, which is
+    cheaper for small reports.
     """
     observation = Observation("written_lines")
-    ordered = lines.orderBy(*order).observe(observation, F.count(F.lit(1)).alias("line_count"))
+    if presort:
+        checkpoint_dir(lines.sparkSession)
+        ordered = lines.select(*order, line_col).repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = ordered.checkpoint(eager=True)
+    else:
+        ordered = lines.orderBy(*order)
+    counted = ordered.observe(observation, F.count(F.lit(1)).alias("line_count"))
     (
-        ordered.select(line_col)
+        counted.select(line_col)
         .coalesce(1)
         .write.mode("overwrite")
         .option("lineSep", "\n")

@@ -29,7 +29,7 @@ def start_slip_quarantine(
 
     The stream is left-joined with the static set of known client ids.
     """
-    flagged = flag_slips(slips, known_clients(bettor))
+    flagged = flag_slips(slips, known_clients(bettor), salted=False)
     writer = flagged.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_uri)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output_uri)

@@ -31,3 +31,38 @@ def test_exact_results_do_not_depend_on_partitioning(spark, data_dir):
     one = sorted(full_report(t.bettor, t.slip).collect())
     other = sorted(full_report(t.bettor.repartition(3), t.slip.repartition(13, "idt_ticket")).collect())
     assert one == other
+
+
+def test_skew_join_spreads_a_hot_key_and_equals_the_plain_join(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from slipwise.operators.skew import hot_keys, skew_join
+
+    # A third of the big side's rows share key 5; a NULL key and an unmatched key too.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5)).when(F.col("id") == 1, F.lit(None)).otherwise(F.col("id") % 50 + 100).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.range(100, 140).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w")).union(
+        spark.createDataFrame([(5, 50)], "k long, w long")
+    )
+    assert hot_keys(big, "k", 0.05) == [5]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = skew_join(big, small, "k", how, hot_share=0.05, buckets=8)
+        assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, big.join(small, "k", how).collect()))
+    # With shuffles kept as planned (no broadcast, no coalescing), the hot key
+    # reaches several join tasks instead of one.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        spread = skew_join(big, small, "k", "inner", hot=[5], buckets=8).where("k = 5")
+        tasks = spread.select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = big.join(small, "k").where("k = 5").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert plain == 1 and tasks > 1
