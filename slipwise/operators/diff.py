@@ -11,20 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipwise.operators.skew import skew_join
+
 
 def report_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Lines found in only one report: (side, position, line).
 
-    Each side's distinct texts are anti-joined with the other side; a text
-    repeated on many lines (an empty type line, say) is one key per side after
-    ``distinct``.
+    Each side is anti-joined with the other side's distinct texts.  A text
+    repeated on many lines (an empty type line, say) is a hot key: its lines
+    are salted over many tasks.
     """
     right_texts = right.select("line").distinct()
     left_texts = left.select("line").distinct()
-    only_left = left.join(right_texts, "line", "left_anti").select(
+    only_left = skew_join(left, right_texts, "line", "left_anti").select(
         F.lit("left").alias("side"), F.col("position").cast("bigint"), "line"
     )
-    only_right = right.join(left_texts, "line", "left_anti").select(
+    only_right = skew_join(right, left_texts, "line", "left_anti").select(
         F.lit("right").alias("side"), F.col("position").cast("bigint"), "line"
     )
     return only_left.unionByName(only_right)

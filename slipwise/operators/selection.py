@@ -97,11 +97,12 @@ def active_clients(bettor: DataFrame, slip: DataFrame) -> DataFrame:
 def approx_active_clients(bettor: DataFrame, slip: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated number of active clients (HyperLogLog++), hence the report size.
 
-    The join stays exact; only the distinct count is estimated, with a relative
-    standard deviation of ``relative_sd``.
+    No exact distinct runs: the slip rows whose client exists are kept by a
+    semi-join (hot clients salted over many tasks) and their ids go straight
+    into the sketch, whose relative standard deviation is ``relative_sd``.
     """
     ids = slip.select(CLIENT).where(F.col(CLIENT).isNotNull())
-    active = ids.join(bettor.select(CLIENT), CLIENT, "left_semi")
+    active = skew_join(ids, bettor.select(CLIENT), CLIENT, "left_semi")
     return active.agg(F.approx_count_distinct(CLIENT, relative_sd).cast("double").alias("active_clients"))
 
 

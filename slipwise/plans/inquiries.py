@@ -81,11 +81,12 @@ def resolve_syntax(text: Column) -> Column:
 def _active_among(bettor: DataFrame, slip: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidate ids (column idt_client) that are active clients.
 
-    The candidate set is small next to the slips, so Spark broadcasts it into
-    the slip scan instead of aggregating every client.
+    Slip ids are made distinct first, map-side, so a client owning a large
+    share of all slips is one row per task before the semi-join.
     """
     ids = candidates.select(CLIENT).where(F.col(CLIENT).isNotNull()).distinct()
-    with_slips = ids.join(slip.select(CLIENT), CLIENT, "left_semi")
+    slip_ids = slip.select(CLIENT).where(F.col(CLIENT).isNotNull()).distinct()
+    with_slips = ids.join(slip_ids, CLIENT, "left_semi")
     return with_slips.join(bettor.select(CLIENT), CLIENT, "left_semi").withColumn("_active", F.lit(True))
 
 

@@ -3,7 +3,8 @@
 The exports are UTF-8, comma-separated files with a header of column names in
 any order and case.  A null is an empty field, an empty text is ``""``, and a
 field holding a comma, quote or line break is double-quoted with quotes doubled.
-Every column is read as text and cast to its declared type, so digit-only
+Text is kept verbatim, padding included.  Every column is read as text and
+cast to its declared type, so digit-only
 documents keep their leading zeros and a malformed number fails the read instead
 of turning the column into text.
 """
@@ -40,6 +41,8 @@ def read_csv(
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST")

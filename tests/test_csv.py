@@ -19,7 +19,8 @@ def test_read_csv_binds_by_name_and_keeps_text(spark, scratch):
         f"{scratch}/client.csv",
         "DAT_UPDATED,DAT_CREATED,NUM_PASSWORD,DES_EMAIL,NUM_BALANCE,NUM_DOCUMENT,NAM_CLIENT,IDT_CLIENT\n"
         '2025-03-01 10:00:00.000001,2025-03-01 10:00:00.000000,x,,12.30,01234567890,"Ana, ""A""\nLima",7\n'
-        '2025-03-01 10:00:00.000001,2025-03-01 10:00:00.000000,x,"",,,"",8\n',
+        '2025-03-01 10:00:00.000001,2025-03-01 10:00:00.000000,x,"",,,"",8\n'
+        '2025-03-01 10:00:00.000001,2025-03-01 10:00:00.000000,x,,,  0012 ,"  Padded  Name ",9\n',
     )
     from slipwise.schema import BETTOR
 
@@ -30,6 +31,7 @@ def test_read_csv_binds_by_name_and_keeps_text(spark, scratch):
     assert rows[0]["des_email"] is None
     assert rows[1]["nam_client"] == "" and rows[1]["des_email"] == "" and rows[1]["num_document"] is None
     assert rows[0]["dat_updated"].microsecond == 1
+    assert rows[2]["nam_client"] == "  Padded  Name " and rows[2]["num_document"] == "  0012 "
 
 
 def test_header_only_file_gives_no_rows(spark, scratch):
@@ -48,16 +50,22 @@ def test_malformed_number_fails(spark, scratch):
 
 def _write_exports(spark, folder, names=("client", "ticket", "bet", "ticket_bet")):
     tables = {
-        "client": bettors(spark, EDGE_CLIENTS),
+        "client": bettors(spark, EDGE_CLIENTS + [(11, "  Padded  Name ", " 011 ")]),
         "ticket": slips(spark, EDGE_SLIPS),
         "bet": wagers(spark, [(1, 2.5, "Final"), (2, 1.5, "Semi")]),
         "ticket_bet": legs(spark, [(1, 1, 1), (2, 2, 2)]),
     }
     for name in names:
         df = tables[name]
-        df.select([df[c].alias(c.upper()) for c in reversed(df.columns)]).write.option("header", True).option(
-            "escape", '"'
-        ).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{folder}/{name}.csv")
+        (
+            df.select([df[c].alias(c.upper()) for c in reversed(df.columns)])
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .csv(f"{folder}/{name}.csv")
+        )
     return tables
 
 
