@@ -105,36 +105,56 @@ def top_bets_by_legs(slip_leg: DataFrame, wager: DataFrame, k: int = 10) -> Data
 
 
 @F.pandas_udf(MEASURE)
-def _exact_product_half_up(odds: pd.Series) -> pd.Series:
-    """Exact product of two-place decimals, rounded half-up to two places.
+def _big_product_half_up(cents: pd.Series) -> pd.Series:
+    """Exact product of odds given in integer hundredths, rounded half-up to two places.
 
-    Python integers have no size limit, so any number of legs stays exact
-    (a 38-digit decimal overflows beyond ten legs of 50.00).
+    Used only for slips whose product overflows a 38-digit decimal: Python
+    integers have no size limit.
     """
     from decimal import Decimal
 
     out = []
-    for values in odds:
+    for values in cents:
         if values is None:
             out.append(None)
             continue
-        cents = 1
+        product = 1
         for value in values:
-            cents *= int(Decimal(value).scaleb(2))
-        scale = 10 ** (2 * len(values) - 2)  # exact value = cents / 100**n; keep 2 places
-        twice = 2 * cents
-        rounded = (twice + scale) // (2 * scale) if cents >= 0 else -((-twice + scale) // (2 * scale))
-        out.append(Decimal(rounded).scaleb(-2))
+            product *= int(value)
+        scale = 10 ** (2 * len(values) - 2)  # product / 100**n in hundredths
+        out.append(Decimal((2 * product + scale) // (2 * scale)).scaleb(-2))
     return pd.Series(out, dtype=object)
 
 
+def _rounded_product(cents: F.Column) -> F.Column:
+    """Exact product of positive odds in hundredths, rounded half-up, JVM-side.
+
+    The product of n two-place odds is an integer count of 100**-n units; it
+    is kept exactly in a 38-digit decimal (NULL on overflow).  Rounding to two
+    places keeps all but the last 2n-2 digits and adds one when the first
+    dropped digit is 5 or more -- digit arithmetic, so no division can round
+    twice.
+    """
+    product = F.aggregate(
+        cents,
+        F.lit(1).cast("decimal(38,0)"),
+        lambda acc, x: F.try_multiply(acc, x).cast("decimal(38,0)"),
+    )
+    dropped = (F.size(cents) - 1) * 2
+    text = product.cast("string")
+    digits = F.lpad(text, F.greatest(F.length(text), dropped + 1), "0")  # lpad also truncates
+    kept = F.expr("substring(_digits, 1, length(_digits) - _dropped)")
+    first_dropped = F.expr("substring(_digits, length(_digits) - _dropped + 1, 1)")
+    return product, digits, dropped, kept, first_dropped
+
+
 def slip_odds_check(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> DataFrame:
     """Slips whose stored final odd differs from the product of their legs' odds.
 
     A slip is considered when its final odd is set, it has a leg, and every leg
-    picks a bet with a current odd.  Legs are grouped per slip in Spark (a few
-    rows per slip); only the exact product of each slip's odds runs in Python,
-    batched through Arrow.
+    picks a bet with a current odd.  Legs are grouped per slip (a few rows
+    each) and their odds multiplied exactly in Spark; only slips whose product
+    overflows 38 digits go through an Arrow-batched Python helper.
     """
     slips = slip.select("idt_ticket", "num_final_odd").dropDuplicates(["idt_ticket"]).where(
         F.col("num_final_odd").isNotNull()
@@ -144,10 +164,18 @@ def slip_odds_check(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> D
     per_slip = legs.groupBy("idt_ticket").agg(
         F.count(F.lit(1)).alias("leg_count"),
         F.count("num_odd").alias("_priced"),
-        F.collect_list(F.col("num_odd").cast("string")).alias("_odds"),
+        F.collect_list((F.col("num_odd") * 100).cast("decimal(38,0)")).alias("_cents"),
     )
     complete = per_slip.where(F.col("_priced") == F.col("leg_count"))
-    joined = slips.join(complete, "idt_ticket", "inner").withColumn("leg_product", _exact_product_half_up("_odds"))
+    product, digits, dropped, kept, first_dropped = _rounded_product(F.col("_cents"))
+    staged = complete.withColumn("_product", product).withColumn("_dropped", dropped).withColumn("_digits", digits)
+    in_range = staged.where(F.col("_product").isNotNull()).withColumn(
+        "leg_product",
+        ((kept.cast("decimal(38,0)") + F.when(first_dropped >= "5", F.lit(1)).otherwise(F.lit(0))) / 100).cast(MEASURE),
+    )
+    overflow = staged.where(F.col("_product").isNull()).withColumn("leg_product", _big_product_half_up("_cents"))
+    products = in_range.unionByName(overflow).select("idt_ticket", "leg_count", "leg_product")
+    joined = slips.join(products, "idt_ticket", "inner")
     return joined.where(F.col("leg_product") != F.col("num_final_odd")).select(
         "idt_ticket", "num_final_odd", F.col("leg_product").cast(MEASURE), F.col("leg_count").cast("bigint")
     )

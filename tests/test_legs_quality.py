@@ -86,3 +86,29 @@ def test_unsafe_text_fields(spark):
     s = slips(spark, [(i, 1, 1, 1, i, 2.0) for i in (1, 2, 3)])
     got = sorted(tuple(r) for r in Q.unsafe_text_fields(b, s).collect())
     assert got == [(1, "nam_client", "Ana|Lima"), (2, "nam_client", "Bia\nX"), (2, "num_document", "2\r")]
+
+
+def test_exact_rounding_of_odds_products_on_random_slips(spark):
+    import random
+
+    rng = random.Random(7)
+    slips_rows, leg_rows, bets, leg_id = [], [], [], 0
+    for bet in range(1, 301):
+        bets.append((bet, rng.choice([1.01, 1.5, 2.05, 3.33, 49.99, 50.0]) if bet % 7 else rng.randint(101, 5000) / 100, f"b{bet}"))
+    odds = {b: Decimal(str(o)) for b, o, _ in bets}
+    for ticket in range(1, 400):
+        n = rng.choice([1, 2, 3, 5, 8, 10, 11, 14])
+        picks = [rng.randint(1, 300) for _ in range(n)]
+        product = Decimal(1)
+        for p in picks:
+            product *= odds[p]
+            leg_id += 1
+            leg_rows.append((leg_id, ticket, p))
+        rounded = product.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        # Store the exact rounded product on odd tickets, one cent off on even ones.
+        final = rounded if ticket % 2 else rounded + Decimal("0.01")
+        if final < Decimal("1E10"):
+            slips_rows.append((ticket, 1, 2, 1, 1, final))
+    got = {r["idt_ticket"]: r["leg_product"] for r in L.slip_odds_check(slips(spark, slips_rows), legs(spark, leg_rows), wagers(spark, bets)).collect()}
+    expected = {t: f - Decimal("0.01") for t, _, _, _, _, f in slips_rows if t % 2 == 0}
+    assert got == expected
