@@ -34,7 +34,7 @@ def slip_aggregates(slip: DataFrame, clients: int | DataFrame | None = None) ->
     Levels are ``simple``, ``multiple`` and ``all`` (every slip row, including
     null or unknown types); parts are listed in :data:`RAW_PARTS`.
     """
-    slips = restrict(slip, clients).where(F.col(CLIENT).isNotNull())
+    slips = restrict(slip, clients, salted=True).where(F.col(CLIENT).isNotNull())
     ticket_type = F.col("cod_ticket_type")
     aggs = []
     for level, code in LEVELS:

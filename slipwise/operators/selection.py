@@ -27,16 +27,20 @@ class NoTransactionsError(LookupError):
         self.client_id_text = client_id_text
 
 
-def restrict(df: DataFrame, clients: int | DataFrame | None) -> DataFrame:
+def restrict(df: DataFrame, clients: int | DataFrame | None, salted: bool = False) -> DataFrame:
     """Keeps the rows of one client id, or of the ids in a one-column DataFrame.
 
-    A single id becomes a filter that reaches the scan; a set of ids a semi-join
-    (broadcast by Spark when the id set is small).
+    A single id becomes a filter that reaches the scan.  A set of ids becomes
+    a semi-join, which Spark broadcasts when the id set is small; ``salted``
+    spreads the rows of hot clients over many tasks for the case it is not.
     """
     if clients is None:
         return df
     if isinstance(clients, DataFrame):
-        return df.join(clients.select(F.col(clients.columns[0]).alias(CLIENT)), CLIENT, "left_semi")
+        ids = clients.select(F.col(clients.columns[0]).alias(CLIENT))
+        if salted:
+            return skew_join(df, ids, CLIENT, "left_semi")
+        return df.join(ids, CLIENT, "left_semi")
     return df.where(F.col(CLIENT) == F.lit(int(clients)).cast("bigint"))
 
 
