@@ -116,7 +116,7 @@ def gross_return(amount: Column | None = None, odd: Column | None = None) -> Col
     return F.round(amount * odd, 2).cast(MEASURE)
 
 
-# Reference SQL (DuckDB dialect) of the per-slip gross return.
+# Equivalent SQL (DuckDB dialect) of the per-slip gross return.
 MEASURE_ARITHMETIC_SQL = """
 SELECT idt_ticket, cod_ticket_status, CAST(round(num_amount * num_final_odd, 2) AS DECIMAL(38,2)) AS gross_return
 FROM slip

@@ -85,7 +85,7 @@ def contains_line_breaking_text(value: Column) -> Column:
     return value.contains(DELIMITER) | value.contains("\n") | value.contains("\r")
 
 
-# Reference SQL (DuckDB dialect) of the money text of each slip's stake.
+# Equivalent SQL (DuckDB dialect) of the money text of each slip's stake.
 MEASURE_TEXT_SQL = """
 SELECT idt_ticket, coalesce(regexp_replace(CAST(num_amount AS VARCHAR), '0$', ''), '0') AS amount_text
 FROM slip

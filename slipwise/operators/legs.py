@@ -182,7 +182,7 @@ def slip_odds_check(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> D
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the leg analytics, used to test the plans.
+# Equivalent SQL (DuckDB dialect) of the leg analytics, used to test the plans.
 
 SLIP_LEGS_SQL = """
 SELECT l.idt_ticket_bet, l.idt_ticket, l.idt_bet, s.idt_client, s.cod_ticket_type,

@@ -170,7 +170,7 @@ def report_grand_total(bettor: DataFrame, slip: DataFrame, exact: bool = True) -
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, over tables named bettor and slip) stating the
+# Equivalent SQL (DuckDB dialect, over tables named bettor and slip) stating the
 # same figures, used to test the DataFrame plans.  The mean is rounded half-up
 # in integer hundredths, since DuckDB's decimal division returns a double.
 

@@ -161,7 +161,7 @@ def write_quarantine(bettor: DataFrame, slip: DataFrame, uri: str, fmt: str = "p
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the checks, used to test the plans.
+# Equivalent SQL (DuckDB dialect) of the checks, used to test the plans.
 
 ORPHAN_SLIPS_SQL = """
 SELECT s.*, CASE WHEN s.idt_client IS NULL THEN 'null_client' ELSE 'unknown_client' END AS reason

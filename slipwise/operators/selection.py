@@ -131,7 +131,7 @@ def require_activity(bettor: DataFrame, slip: DataFrame, client_id: int, client_
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the selections, used to test the plans.
+# Equivalent SQL (DuckDB dialect) of the selections, used to test the plans.
 
 REPORT_COLUMNS_SQL = "SELECT DISTINCT idt_client, nam_client, num_document FROM bettor"
 

@@ -195,7 +195,7 @@ def report_order(report: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the report text, used to test the plans.
+# Equivalent SQL (DuckDB dialect) of the report text, used to test the plans.
 
 
 

@@ -156,8 +156,6 @@ def report_grand_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measure_arithmetic(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from slipwise.functions.measures import gross_return
 
     slip = read_table(spark, root, "slip")

@@ -1,4 +1,4 @@
-"""The DataFrame plans against their reference SQL, run by DuckDB, on sample data."""
+"""The DataFrame plans against their equivalent SQL, run by DuckDB, on sample data."""
 
 from collections import Counter
 from decimal import Decimal

@@ -36,7 +36,7 @@ def test_four_lines_per_active_client(edge):
 
 
 def test_sample_job_figures_in_double(spark):
-    # Summary values of the original job's sample output, one client per case.
+    # Summary lines computed in double precision, one client per rounding case.
     cases = {
         1: ([(1, 2, 15.67, 4.02), (2, 1, 190.00, 17.75)], "|205.67|10.89|62.99|"),
         2: ([(1, 3, 145.83, 3.67)], "|145.83|3.67|0|"),
