@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from slipwise.functions.measures import AMOUNT, ODD
 from slipwise.functions.text import header_line, summary_line, type_line
 from slipwise.operators.metrics import PER_CLIENT_SQL, client_metrics, sql_mean
-from slipwise.operators.selection import CLIENT, NoTransactionsError, restrict
+from slipwise.operators.selection import CLIENT, require_activity
 from slipwise.schema import MULTIPLE, SIMPLE
 
 LINE_COLUMNS = ("idt_client", "line_no", "line")
@@ -142,34 +142,18 @@ def investigation_report(bettor: DataFrame, slip: DataFrame, client_id_text: str
 
     ``client_id_text`` is the raw id text.  An invalid text raises
     ``ValueError``; an unknown client or one without slips raises
-    :class:`NoTransactionsError` naming the text.  The check runs one small
+    ``NoTransactionsError`` naming the text.  The check runs one small
     job whose scans are filtered on the id; the returned lines are built by the
     same plan as the full report, restricted to the id.
     """
     client_id = parse_client_id(client_id_text)
-    found = (
-        restrict(slip, client_id)
-        .select(CLIENT)
-        .join(restrict(bettor, client_id).select(CLIENT), CLIENT, "left_semi")
-        .limit(1)
-        .collect()
-    )
-    if not found:
-        raise NoTransactionsError(client_id_text)
+    require_activity(bettor, slip, client_id, client_id_text)
     return blocks_to_lines(records(bettor, slip, client_id, exact))
 
 
 def investigation_metrics(bettor: DataFrame, slip: DataFrame, client_id: int) -> DataFrame:
     """Typed figures of one client under investigation, or an error."""
-    found = (
-        restrict(slip, client_id)
-        .select(CLIENT)
-        .join(restrict(bettor, client_id).select(CLIENT), CLIENT, "left_semi")
-        .limit(1)
-        .collect()
-    )
-    if not found:
-        raise NoTransactionsError(str(client_id))
+    require_activity(bettor, slip, client_id)
     return client_metrics(bettor, slip, client_id)
 
 
