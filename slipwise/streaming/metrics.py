@@ -6,9 +6,9 @@ a static table.  A stateful aggregation keeps each client's *raw* figures
 state store, checkpointed with the stream's progress, so a restart resumes
 where it stopped without losing or double counting a row.  Each micro-batch
 emits only the clients whose figures changed (update mode); ``foreachBatch``
-merges them into a versioned metrics table: version ``v`` is version ``v-1``
-with the changed clients' rows replaced, written under the batch id, so
-replaying a batch after a failure rewrites the same version.
+merges them into a metrics table with one row per client, updated in place
+bucket by bucket (:class:`BucketedTable`), under the batch id, so replaying
+a batch after a failure rewrites the same files.
 
 Averages and roundings are finished when the table is read, from the exact
 sums, so the result does not depend on how rows were split into batches.
@@ -16,10 +16,11 @@ sums, so the result does not depend on how rows were split into batches.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +30,7 @@ from slipwise.operators.selection import CLIENT, report_columns
 from slipwise.plans.report import blocks_to_lines, render_records
 from slipwise.schema import SLIP
 from slipwise.sinks.text import promote, stage
-from slipwise.sources.storage import delete_path, file_system, hadoop_path, join_uri, list_dirs
+from slipwise.sources.storage import delete_path, file_system, hadoop_path, join_uri, list_files, replace_file
 
 log = logging.getLogger(__name__)
 
@@ -53,63 +54,110 @@ def running_raw_measures(slips: DataFrame) -> DataFrame:
     return slips.where(F.col(CLIENT).isNotNull()).groupBy(CLIENT).agg(*aggs)
 
 
-class VersionedTable:
-    """A Parquet table rewritten as numbered versions, one per micro-batch.
+class BucketedTable:
+    """A keyed Parquet table whose rows are updated in place, bucket by bucket.
 
-    A version is complete once its ``_SUCCESS`` marker exists; readers take the
-    highest complete version.  Versions this process superseded are removed.
+    Rows are hashed on ``key`` into ``buckets`` buckets.  A merge rewrites only
+    the buckets that hold a changed key, in one partitioned write under the
+    batch id; a small manifest per batch records which version each bucket is
+    at.  Readers take the latest manifest, so they see whole batches only, and
+    replaying a batch rewrites the same files.  Bucket versions this process
+    wrote are removed once neither the latest nor the previous manifest
+    refers to them.
     """
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, key: str = CLIENT, buckets: int = 64):
         self.spark = spark
         self.uri = uri
-        self._written: list[int] = []
+        self.key = key
+        self.buckets = buckets
+        self._written: set[tuple[int, int]] = set()
 
-    def _version_uri(self, version: int) -> str:
-        return join_uri(self.uri, f"{_VERSION_PREFIX}{version}")
+    def _manifests_uri(self) -> str:
+        return join_uri(self.uri, "_manifests")
 
-    def versions(self) -> list[int]:
-        fs = file_system(self.spark, self.uri)
-        out = []
-        for name in list_dirs(self.spark, self.uri):
-            if name.startswith(_VERSION_PREFIX):
-                version = int(name[len(_VERSION_PREFIX):])
-                if fs.exists(hadoop_path(self.spark, join_uri(self._version_uri(version), "_SUCCESS"))):
-                    out.append(version)
-        return sorted(out)
+    def _manifest_uri(self, batch_id: int) -> str:
+        return join_uri(self._manifests_uri(), f"{batch_id:020d}.json")
 
-    def latest(self, below: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if below is None or v < below]
-        return candidates[-1] if candidates else None
+    def _bucket_uri(self, version: int, bucket: int) -> str:
+        return join_uri(self.uri, f"{_VERSION_PREFIX}{version}", f"bucket={bucket}")
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._version_uri(version))
+    def bucket_of(self, key_col: Column) -> Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets))
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_uri(version))
-        self._written.append(version)
-        for old in self._written[:-2]:
-            delete_path(self.spark, self._version_uri(old))
-        self._written = self._written[-2:]
+    def manifests(self) -> list[int]:
+        return sorted(
+            int(name[: -len(".json")])
+            for name, _ in list_files(self.spark, self._manifests_uri())
+            if name.endswith(".json") and not name.startswith(".")
+        )
 
+    def latest(self, below: int | None = None) -> int | None:
+        candidates = [m for m in self.manifests() if below is None or m < below]
+        return candidates[-1] if candidates else None
 
-def merge_changes(table: VersionedTable, changed: DataFrame, batch_id: int) -> DataFrame:
-    """Writes version ``batch_id``: the previous version with changed keys replaced."""
-    previous_version = table.latest(below=batch_id)
-    previous = table.read(previous_version) if previous_version is not None else None
-    merged = changed if previous is None else previous.join(changed.select(CLIENT), CLIENT, "left_anti").unionByName(changed)
-    table.write(merged, batch_id)
-    return table.read(batch_id)
+    def load_manifest(self, batch_id: int | None) -> dict[int, int]:
+        if batch_id is None:
+            return {}
+        fs = file_system(self.spark, self._manifest_uri(batch_id))
+        stream = fs.open(hadoop_path(self.spark, self._manifest_uri(batch_id)))
+        try:
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(b): int(v) for b, v in json.loads(text).items()}
+
+    def _write_manifest(self, batch_id: int, manifest: dict[int, int]) -> None:
+        target = self._manifest_uri(batch_id)
+        staging = join_uri(self._manifests_uri(), f".{batch_id:020d}.json.tmp")
+        fs = file_system(self.spark, staging)
+        out = fs.create(hadoop_path(self.spark, staging), True)
+        out.write(bytearray(json.dumps({str(b): v for b, v in sorted(manifest.items())}), "utf-8"))
+        out.close()
+        replace_file(self.spark, staging, target)
+
+    def read(self, batch_id: int | None = None) -> DataFrame | None:
+        batch_id = self.latest() if batch_id is None else batch_id
+        manifest = self.load_manifest(batch_id)
+        if not manifest:
+            return None
+        paths = [self._bucket_uri(v, b) for b, v in sorted(manifest.items())]
+        return self.spark.read.parquet(*paths)
+
+    def merge(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Replaces the rows of changed keys (and adds new keys) as of ``batch_id``."""
+        previous = self.load_manifest(self.latest(below=batch_id))
+        tagged = changed.withColumn("bucket", self.bucket_of(F.col(self.key)))
+        touched = sorted(row["bucket"] for row in tagged.select("bucket").distinct().collect())
+        old_paths = [self._bucket_uri(previous[b], b) for b in touched if b in previous]
+        merged = tagged
+        if old_paths:
+            old = self.spark.read.parquet(*old_paths).withColumn("bucket", self.bucket_of(F.col(self.key)))
+            merged = old.join(tagged.select(self.key), self.key, "left_anti").unionByName(tagged)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(join_uri(self.uri, f"{_VERSION_PREFIX}{batch_id}"))
+        manifest = dict(previous)
+        manifest.update({b: batch_id for b in touched})
+        self._write_manifest(batch_id, manifest)
+        # Keep what this manifest and the one before reference: a replay of this
+        # batch starts again from the previous manifest.
+        keep = {(v, b) for b, v in manifest.items()} | {(v, b) for b, v in previous.items()}
+        self._written |= {(batch_id, b) for b in touched}
+        for version, bucket in sorted(self._written - keep):
+            delete_path(self.spark, self._bucket_uri(version, bucket))
+        self._written &= keep
+        return self.read(batch_id)
+
+
+def merge_changes(table: BucketedTable, changed: DataFrame, batch_id: int) -> DataFrame:
+    """Writes the table as of ``batch_id``: changed keys replaced, new keys added."""
+    return table.merge(changed, batch_id)
 
 
 def metrics_table_view(spark: SparkSession, table_uri: str, bettor: DataFrame) -> DataFrame:
     """Current client metrics from the latest table version and client identity."""
-    raw = VersionedTable(spark, table_uri).read()
+    raw = BucketedTable(spark, table_uri).read()
     if raw is None:
-        raise FileNotFoundError(f"no complete version in {table_uri}")
+        raise FileNotFoundError(f"no committed batch in {table_uri}")
     return metrics_from_raw(report_columns(bettor).join(raw, CLIENT, "inner"))
 
 
@@ -127,7 +175,7 @@ def start_client_metrics(
     what has arrived, in as many batches as the source allows, then stops.
     """
     spark = slips.sparkSession
-    table = VersionedTable(spark, table_uri)
+    table = BucketedTable(spark, table_uri)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The batch is used twice (keys to replace, rows to add): persist it so
@@ -178,7 +226,7 @@ def start_full_report(
 
 
 __all__ = [
-    "VersionedTable",
+    "BucketedTable",
     "merge_changes",
     "metrics_table_view",
     "read_slip_stream",
