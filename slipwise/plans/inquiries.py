@@ -90,13 +90,29 @@ def _active_among(bettor: DataFrame, slip: DataFrame, candidates: DataFrame) ->
     return with_slips.join(bettor.select(CLIENT), CLIENT, "left_semi").withColumn("_active", F.lit(True))
 
 
-def resolve_requests(bettor: DataFrame, slip: DataFrame, requests: DataFrame, text_col: str = "des_parameters") -> DataFrame:
-    """Adds mode, idt_client, error and id_text to each request row."""
+def resolve_requests(
+    bettor: DataFrame,
+    slip: DataFrame,
+    requests: DataFrame,
+    text_col: str = "des_parameters",
+    active_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Adds mode, idt_client, error and id_text to each request row.
+
+    ``active_ids`` (one column of active client ids), when given, replaces
+    the lookup in the slips: a stream of requests computes it once.
+    """
     syntax = requests.withColumn("_r", resolve_syntax(F.col(text_col))).select(
         "*", *[F.col("_r")[name].alias(f"_{name}") for name in RESOLUTION_COLUMNS]
     ).drop("_r")
     candidates = syntax.select(F.col("_idt_client").alias(CLIENT))
-    active = _active_among(bettor, slip, candidates)
+    if active_ids is None:
+        active = _active_among(bettor, slip, candidates)
+    else:
+        ids = candidates.where(F.col(CLIENT).isNotNull()).distinct()
+        active = ids.join(active_ids.select(F.col(active_ids.columns[0]).alias(CLIENT)), CLIENT, "left_semi").withColumn(
+            "_active", F.lit(True)
+        )
     checked = syntax.join(active, syntax["_idt_client"] == active[CLIENT], "left")
     inactive = (F.col("_mode") == "client") & F.col("_active").isNull()
     return checked.select(

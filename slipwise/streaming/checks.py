@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slipwise.operators.quality import flag_slips, known_clients
+from slipwise.operators.selection import active_clients
 from slipwise.plans.inquiries import resolve_requests
 from slipwise.schema import INQUIRY
-from slipwise.sources.storage import join_uri
+from slipwise.sources.storage import checkpoint_dir, join_uri
 
 
 def start_slip_quarantine(
@@ -50,10 +51,18 @@ def start_inquiry_resolution(
     checkpoint_uri: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Resolves arriving inquiries against static clients and slips."""
+    """Resolves arriving inquiries against static clients and slips.
+
+    The ids of active clients are computed once, when the stream starts, and
+    checkpointed; each micro-batch only joins its requested ids with them.
+    """
+    checkpoint_dir(bettor.sparkSession)
+    active_ids = active_clients(bettor, slip).checkpoint(eager=True)
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_requests(bettor, slip, batch).select("idt_inquiry", "mode", "idt_client", "error")
+        resolved = resolve_requests(bettor, slip, batch, active_ids=active_ids).select(
+            "idt_inquiry", "mode", "idt_client", "error"
+        )
         resolved.write.mode("overwrite").parquet(join_uri(output_uri, f"batch={batch_id}"))
 
     writer = inquiries.writeStream.foreachBatch(resolve).option("checkpointLocation", checkpoint_uri)
