@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from slipwise.operators.skew import skew_join
 
-
 CLIENT = "idt_client"
 CLIENT_FIELDS = ("idt_client", "nam_client", "num_document")
 TICKET_FIELDS = ("idt_ticket", "num_amount", "cod_ticket_type", "cod_ticket_status", "num_final_odd")
@@ -52,10 +51,6 @@ def report_columns(bettor: DataFrame) -> DataFrame:
     return bettor.select(*CLIENT_FIELDS).dropDuplicates([CLIENT])
 
 
-def client_ids(bettor: DataFrame) -> DataFrame:
-    return bettor.select(CLIENT).distinct()
-
-
 def client_tickets(bettor: DataFrame, slip: DataFrame, hot: list | None = None) -> DataFrame:
     """Inner join of clients and their slips with the 3 + 5 report columns.
 
