@@ -148,34 +148,52 @@ def _rounded_product(cents: F.Column) -> F.Column:
     return product, digits, dropped, kept, first_dropped
 
 
+# Bound on the relative error of a double product of at most a few dozen
+# two-place odds (each factor and each multiplication adds about 1e-16).
+_PRODUCT_RELATIVE_ERROR = 1e-12
+
+
 def slip_odds_check(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> DataFrame:
     """Slips whose stored final odd differs from the product of their legs' odds.
 
     A slip is considered when its final odd is set, it has a leg, and every leg
-    picks a bet with a current odd.  Legs are grouped per slip (a few rows
-    each) and their odds multiplied exactly in Spark; only slips whose product
-    overflows 38 digits go through an Arrow-batched Python helper.
+    picks a bet with a current odd.
+
+    Two passes keep this exact and cheap.  A hash aggregate first multiplies
+    each slip's odds as doubles; when that product is within 0.005 of the
+    stored odd by more than its error bound, the exact product rounds to the
+    stored odd and the slip is settled.  Only the remaining candidates collect
+    their legs and multiply them exactly (integer hundredths in a 38-digit
+    decimal; an Arrow-batched Python helper for products beyond 38 digits).
     """
     slips = slip.select("idt_ticket", "num_final_odd").dropDuplicates(["idt_ticket"]).where(
         F.col("num_final_odd").isNotNull()
     )
     bets = wager.select("idt_bet", "num_odd")
     legs = skew_join(distinct_legs(slip_leg).select("idt_ticket_bet", "idt_ticket", "idt_bet"), bets, "idt_bet", "left")
-    per_slip = legs.groupBy("idt_ticket").agg(
+    approx = legs.groupBy("idt_ticket").agg(
         F.count(F.lit(1)).alias("leg_count"),
         F.count("num_odd").alias("_priced"),
-        F.collect_list((F.col("num_odd") * 100).cast("decimal(38,0)")).alias("_cents"),
+        F.product(F.col("num_odd").cast("double")).alias("_approx"),
+    )
+    complete = slips.join(approx.where(F.col("_priced") == F.col("leg_count")), "idt_ticket", "inner")
+    margin = F.abs(F.col("_approx")) * _PRODUCT_RELATIVE_ERROR + F.lit(1e-9)
+    settled = (F.abs(F.col("_approx") - F.col("num_final_odd").cast("double")) + margin) < F.lit(0.005)
+    candidates = complete.where(~settled | F.col("_approx").isNull()).select("idt_ticket", "num_final_odd", "leg_count")
+
+    candidate_legs = legs.join(candidates.select("idt_ticket"), "idt_ticket", "left_semi")
+    per_slip = candidate_legs.groupBy("idt_ticket").agg(
+        F.collect_list((F.col("num_odd") * 100).cast("decimal(38,0)")).alias("_cents")
     )
-    complete = per_slip.where(F.col("_priced") == F.col("leg_count"))
     product, digits, dropped, kept, first_dropped = _rounded_product(F.col("_cents"))
-    staged = complete.withColumn("_product", product).withColumn("_dropped", dropped).withColumn("_digits", digits)
+    staged = per_slip.withColumn("_product", product).withColumn("_dropped", dropped).withColumn("_digits", digits)
     in_range = staged.where(F.col("_product").isNotNull()).withColumn(
         "leg_product",
         ((kept.cast("decimal(38,0)") + F.when(first_dropped >= "5", F.lit(1)).otherwise(F.lit(0))) / 100).cast(MEASURE),
     )
     overflow = staged.where(F.col("_product").isNull()).withColumn("leg_product", _big_product_half_up("_cents"))
-    products = in_range.unionByName(overflow).select("idt_ticket", "leg_count", "leg_product")
-    joined = slips.join(products, "idt_ticket", "inner")
+    products = in_range.unionByName(overflow).select("idt_ticket", "leg_product")
+    joined = candidates.join(products, "idt_ticket", "inner")
     return joined.where(F.col("leg_product") != F.col("num_final_odd")).select(
         "idt_ticket", "num_final_odd", F.col("leg_product").cast(MEASURE), F.col("leg_count").cast("bigint")
     )

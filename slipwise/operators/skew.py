@@ -21,23 +21,26 @@ SALT = "_salt"
 def hot_keys(big: DataFrame, key: str, hot_share: float = 0.01) -> list:
     """Keys of ``big`` holding at least ``hot_share`` of its rows (NULL excluded).
 
-    Two small jobs: a row count and a partial aggregation by key whose result
-    is filtered before collection, so at most ``1 / hot_share`` keys return.
+    One job: a partial aggregation by key (NULL is a group too, so the group
+    sizes add up to the row count) feeds both the total and the top
+    ``1 / hot_share`` keys, sharing one shuffle.  At most that many keys come
+    back to the driver.
     """
-    total = big.count()
-    if total == 0:
-        return []
-    threshold = max(int(total * hot_share), 1)
     limit = int(1 / hot_share) + 1
-    rows = (
-        big.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_n")).select(F.lit(True).alias("_total"), F.lit(None).cast(big.schema[key].dataType).alias(key), "_n")
+    top = (
+        counts.where(F.col(key).isNotNull())
+        .orderBy(F.col("_n").desc())
         .limit(limit)
-        .collect()
+        .select(F.lit(False).alias("_total"), key, "_n")
     )
-    return [row[key] for row in rows]
+    rows = total.unionByName(top).collect()
+    n = next((row["_n"] for row in rows if row["_total"]), None) or 0
+    if n == 0:
+        return []
+    threshold = max(int(n * hot_share), 1)
+    return [row[key] for row in rows if not row["_total"] and row["_n"] >= threshold]
 
 
 def skew_join(
