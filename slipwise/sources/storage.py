@@ -119,8 +119,10 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, which must be shared storage.
 
-    Set ``spark.checkpoint.dir`` on a cluster.  Only when it is unset (local runs
-    and tests) a private folder is created and used.
+    Set ``spark.checkpoint.dir`` on a cluster; it is read from the session.
+    Only a local session without one (tests, a laptop) gets a private folder;
+    any other session without one is an error, since executors on other
+    machines could not read a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -128,6 +130,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (HDFS, object store)")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="slipwise-checkpoint-")
