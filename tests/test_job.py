@@ -63,3 +63,15 @@ def test_missing_table_fails_before_building(spark, scratch):
     with pytest.raises(FileNotFoundError, match="slip_leg"):
         run(spark, partial, f"{scratch}/out", "{}")
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_command_line_exit_codes(spark, exports_dir, scratch):
+    from slipwise.__main__ import main
+
+    out = f"{scratch}/cli"
+    assert main(["--input", exports_dir, "--output", out, "--file-name", "r.txt"]) == 0
+    assert _read(f"{out}/r.txt") == EDGE_REPORT_EXACT
+    assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"x"}']) == 2
+    assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"3"}']) == 3
+    assert main(["--input", f"{scratch}/nowhere", "--output", out]) == 4
+    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["r.txt"]

@@ -88,3 +88,10 @@ def test_number_rows_matches_sorted_order(spark):
     got = [(r["position"], r["k"]) for r in number_rows(df, ["k"]).orderBy("position").collect()]
     keys = sorted(r["k"] for r in df.collect())
     assert got == list(enumerate(keys, start=1))
+
+
+def test_write_lines_without_presort_keeps_order(spark, scratch):
+    folder = f"{scratch}/plain"
+    assert write_lines(_lines(spark, 60), folder, presort=False) == 240
+    (part,) = [n for n in os.listdir(folder) if n.startswith("part-")]
+    assert _read(f"{folder}/{part}") == "".join(f"|{c}|{n}|\n" for c in range(1, 61) for n in (1, 2, 3, 4))
