@@ -37,6 +37,29 @@ class InvalidParametersError(ValueError):
     """The parameter text is not a valid request."""
 
 
+class UnsafeExportError(ValueError):
+    """Strict mode found data the report cannot carry faithfully."""
+
+
+def check_exports(exports: Exports) -> None:
+    """Raises :class:`UnsafeExportError` before anything is written when a client id
+    has two different versions (its figures would be multiplied) or an active
+    client's name or document holds a pipe or line break (the record would break).
+
+    Two small jobs, each stopping at the first offending row.
+    """
+    from pyspark.sql import functions as F
+
+    from slipwise.operators.quality import duplicate_bettor_ids, unsafe_text_fields
+
+    clashing = duplicate_bettor_ids(exports.bettor).where(F.col("version_count") > 1).limit(1).collect()
+    if clashing:
+        raise UnsafeExportError(f"client id {clashing[0]['idt_client']} has {clashing[0]['version_count']} different versions")
+    unsafe = unsafe_text_fields(exports.bettor, exports.slip).limit(1).collect()
+    if unsafe:
+        raise UnsafeExportError(f"client {unsafe[0]['idt_client']}: {unsafe[0]['field']} holds a pipe or line break")
+
+
 @dataclass
 class JobResult:
     mode: str
@@ -76,15 +99,22 @@ def run(
     file_name: str = DEFAULT_FILE_NAME,
     fmt: str = "parquet",
     exact: bool = True,
+    strict: bool = False,
 ) -> JobResult:
-    """Runs the report job and publishes ``output_dir/file_name``."""
+    """Runs the report job and publishes ``output_dir/file_name``.
+
+    ``strict`` adds :func:`check_exports` before building: text is otherwise
+    copied verbatim and repeated bettor rows are taken once per id.
+    """
     resolved = resolve_parameters(spark, parameters)
     exports = load_exports(spark, input_root, fmt)
     register_tables(exports)
+    if strict:
+        check_exports(exports)
     mode, client_id, report = build_report(exports, resolved, exact)
     count = publish(report, output_dir, file_name)
     log.info("report mode=%s client=%s lines=%d", mode, client_id, count)
     return JobResult(mode, client_id, count, f"{output_dir.rstrip('/')}/{file_name}", report)
 
 
-__all__ = ["InvalidParametersError", "JobResult", "NoTransactionsError", "build_report", "load_exports", "resolve_parameters", "run"]
+__all__ = ["InvalidParametersError", "JobResult", "UnsafeExportError", "check_exports", "NoTransactionsError", "build_report", "load_exports", "resolve_parameters", "run"]

@@ -75,3 +75,18 @@ def test_command_line_exit_codes(spark, exports_dir, scratch):
     assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"3"}']) == 3
     assert main(["--input", f"{scratch}/nowhere", "--output", out]) == 4
     assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["r.txt"]
+
+
+def test_strict_mode_refuses_unsafe_text(spark, scratch):
+    from slipwise.plans.job import UnsafeExportError
+
+    folder = f"{scratch}/unsafe"
+    # A made-up client name holding a pipe.
+    bettors(spark, [(1, "Ana|Lima", "001")]).write.parquet(f"{folder}/bettor.parquet")
+    slips(spark, [(1, 10.0, 1, 2, 1, 2.0)]).write.parquet(f"{folder}/slip.parquet")
+    wagers(spark, [(1, 2.5, "Final")]).write.parquet(f"{folder}/wager.parquet")
+    legs(spark, [(1, 1, 1)]).write.parquet(f"{folder}/slip_leg.parquet")
+    assert run(spark, folder, f"{scratch}/lenient", "{}").line_count == 4
+    with pytest.raises(UnsafeExportError, match="nam_client"):
+        run(spark, folder, f"{scratch}/strict", "{}", strict=True)
+    assert not os.path.exists(f"{scratch}/strict")
