@@ -28,9 +28,12 @@ def start_slip_quarantine(
 ) -> StreamingQuery:
     """Appends (idt_ticket, idt_client, reason) of each bad slip row as it arrives.
 
-    The stream is left-joined with the static set of known client ids.
+    The stream is left-joined with the static set of known client ids, which
+    is computed and checkpointed once when the stream starts.
     """
-    flagged = flag_slips(slips, known_clients(bettor), salted=False)
+    checkpoint_dir(bettor.sparkSession)
+    known = known_clients(bettor).checkpoint(eager=True)
+    flagged = flag_slips(slips, known, salted=False)
     writer = flagged.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_uri)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output_uri)

@@ -30,7 +30,15 @@ from slipwise.operators.selection import CLIENT, report_columns
 from slipwise.plans.report import blocks_to_lines, render_records
 from slipwise.schema import SLIP
 from slipwise.sinks.text import promote, stage
-from slipwise.sources.storage import delete_path, file_system, hadoop_path, join_uri, list_files, replace_file
+from slipwise.sources.storage import (
+    checkpoint_dir,
+    delete_path,
+    file_system,
+    hadoop_path,
+    join_uri,
+    list_files,
+    replace_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -214,7 +222,9 @@ def start_full_report(
     complete report of the rows seen so far and readers never see a partial one.
     """
     spark = slips.sparkSession
-    identity = report_columns(bettor)
+    # Client identity is static: deduplicated and checkpointed once, not per batch.
+    checkpoint_dir(spark)
+    identity = report_columns(bettor).checkpoint(eager=True)
 
     def republish(raw_table: DataFrame, batch_id: int) -> None:
         metrics = metrics_from_raw(identity.join(raw_table, CLIENT, "inner"))
