@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwise.operators.selection import CLIENT
+from slipwise.operators.skew import skew_join
 from slipwise.plans.report import report_for_clients
 
 ID_KEY = "investigationClientIdt"
@@ -113,7 +114,8 @@ def resolve_requests(
         active = ids.join(active_ids.select(F.col(active_ids.columns[0]).alias(CLIENT)), CLIENT, "left_semi").withColumn(
             "_active", F.lit(True)
         )
-    checked = syntax.join(active, syntax["_idt_client"] == active[CLIENT], "left")
+    # Many requests may name the same (hot) client: salted, so they spread.
+    checked = skew_join(syntax, active.select(F.col(CLIENT).alias("_idt_client"), "_active"), "_idt_client", "left")
     inactive = (F.col("_mode") == "client") & F.col("_active").isNull()
     return checked.select(
         *[F.col(c) for c in requests.columns],
@@ -155,7 +157,7 @@ def batch_investigation_reports(
         failures.write.mode("overwrite").parquet(errors_uri)
     wanted = resolved.where(F.col("mode") == "client").select("idt_inquiry", CLIENT)
     blocks = report_for_clients(bettor, slip, wanted.select(CLIENT).distinct())
-    return wanted.join(blocks, CLIENT, "inner").select("idt_inquiry", CLIENT, "line_no", "line")
+    return skew_join(wanted, blocks, CLIENT, "inner").select("idt_inquiry", CLIENT, "line_no", "line")
 
 
 def inquiry_errors(bettor: DataFrame, slip: DataFrame, inquiry: DataFrame) -> DataFrame:
