@@ -67,14 +67,24 @@ def test_missing_table_fails_before_building(spark, scratch):
 
 def test_command_line_exit_codes(spark, exports_dir, scratch):
     from slipwise.__main__ import main
-
-    out = f"{scratch}/cli"
-    assert main(["--input", exports_dir, "--output", out, "--file-name", "r.txt"]) == 0
-    assert _read(f"{out}/r.txt") == EDGE_REPORT_EXACT
-    assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"x"}']) == 2
-    assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"3"}']) == 3
-    assert main(["--input", f"{scratch}/nowhere", "--output", out]) == 4
-    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["r.txt"]
+    from slipwise.session import RECOMMENDED_CONF
+
+    # The command line applies its settings to the running session; put them back after.
+    previous = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF}
+    try:
+        out = f"{scratch}/cli"
+        assert main(["--input", exports_dir, "--output", out, "--file-name", "r.txt"]) == 0
+        assert _read(f"{out}/r.txt") == EDGE_REPORT_EXACT
+        assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"x"}']) == 2
+        assert main(["--input", exports_dir, "--output", out, "--parameters", '{"investigationClientIdt":"3"}']) == 3
+        assert main(["--input", f"{scratch}/nowhere", "--output", out]) == 4
+        assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["r.txt"]
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def test_strict_mode_refuses_unsafe_text(spark, scratch):

@@ -64,5 +64,8 @@ def test_skew_join_spreads_a_hot_key_and_equals_the_plain_join(spark):
         plain = big.join(small, "k").where("k = 5").select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         for k, v in previous.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert plain == 1 and tasks > 1
