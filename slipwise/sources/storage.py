@@ -23,8 +23,10 @@ def configure_object_store(
     """Points the session's ``s3a://`` file system at an object store.
 
     A custom endpoint with path-style access is what self-hosted or emulated
-    stores need.  Settings are session confs prefixed ``spark.hadoop.`` so they
-    reach every read and write of this session.  Returns the settings made.
+    stores need.  The Hadoop keys are set as session confs: Spark copies every
+    session conf into the Hadoop configuration of the session's reads, writes
+    and file operations.  (A ``spark.hadoop.`` prefix is only stripped when
+    the application starts, not at runtime.)  Returns the settings made.
     """
     settings: dict[str, str] = {"fs.s3a.path.style.access": str(path_style_access).lower()}
     if endpoint is not None:
@@ -38,7 +40,7 @@ def configure_object_store(
     if ssl_enabled is not None:
         settings["fs.s3a.connection.ssl.enabled"] = str(ssl_enabled).lower()
     for key, value in settings.items():
-        spark.conf.set(f"spark.hadoop.{key}", value)
+        spark.conf.set(key, value)
     return settings
 
 
@@ -50,7 +52,7 @@ def join_uri(root: str, *names: str) -> str:
 
 
 def hadoop_conf(spark: SparkSession):
-    """The Hadoop configuration of the session, including ``spark.hadoop.*`` confs."""
+    """The Hadoop configuration of the session, with the session's confs copied in."""
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
