@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwise.llm import fingerprints, near_duplicates, neighbours, packing, secrets
+from slipwise.llm import (
+    fingerprints,
+    language_model,
+    licences,
+    near_duplicates,
+    neighbours,
+    packing,
+    pieces,
+    pseudonyms,
+    quality,
+    secrets,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +65,36 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share three quarters of their shingles."""
     return near_duplicates.near_duplicates(_read(spark, folder, "documents"))
+
+
+def sample_good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that resampling towards good text keeps, with their log weights."""
+    found = quality.resample(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+    return found.where("kept").select("doc_id", "log_weight")
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probabilities of all documents; about a tenth are held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_texts(_read(spark, folder, "documents"), held_out)
+
+
+def find_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs of documents that declare a licence, with its family."""
+    return licences.find_licences(_read(spark, folder, "documents"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of all documents' SentencePiece ids, and whether they decode to the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.check_round_trip(_read(spark, folder, "documents"), model)
+
+
+def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced, under the key in PSEUDONYM_KEY.
+
+    Without that variable a fixed key is used, which anyone can repeat.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "not secret")
+    found = pseudonyms.pseudonymise(_read(spark, folder, "documents"), key)
+    return found.select("doc_id", "text", F.size("found").cast("long").alias("n_found"), F.array_distinct("found.kind").alias("kinds"))

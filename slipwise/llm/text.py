@@ -74,22 +74,40 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of these texts, in order, and each text's number of words.
-
-    Equal words have equal hashes.  All texts are hashed at once as polynomials
-    over their bytes, without a step of Python for each word.
-    """
+def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes with spaces between, each word's start and end there, and words per text."""
     data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
     inside = ~_SPACE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start, end = edges[0::2], edges[1::2]
-    size = 1 << len(data).bit_length()
-    power, inverse = _powers(size)
+    first = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    return data, start, end, np.diff(np.searchsorted(start, first))
+
+
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, the same for equal words.
+
+    All words are hashed at once as polynomials over their bytes, without a step
+    of Python for each.
+    """
+    power, inverse = _powers(1 << len(data).bit_length())
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[: len(data)], dtype=np.uint64)])
     hashed = (total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64)
     hashed ^= hashed >> np.uint64(29)
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
     hashed ^= hashed >> np.uint64(32)
-    first = np.cumsum([1, *(len(text) + 1 for text in texts)])
-    return hashed, np.diff(np.searchsorted(start, first))
+    return hashed
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of these texts, in order, and each text's number of words."""
+    data, start, end, counts = find_words(texts)
+    return hash_words(data, start, end), counts
+
+
+def joined(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``ids`` to join with: broadcast up to ``most`` rows, a few megabytes; more are shuffled.
+
+    ``ids`` must be cheap to count, as a checkpoint is.
+    """
+    return F.broadcast(ids) if ids.count() <= most else ids
