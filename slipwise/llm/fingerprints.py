@@ -47,6 +47,12 @@ def fingerprint(text: bytes) -> str:
     return bytes([size, ratios]).hex() + packed.tobytes().hex()
 
 
+@functools.lru_cache(maxsize=4)
+def _remembered(text: bytes) -> str:
+    """Every text is fingerprinted as a document and as a successor, one right after the other."""
+    return fingerprint(text)
+
+
 def _digits(print_: str) -> np.ndarray:
     packed = np.frombuffer(bytes.fromhex(print_[4:]), np.uint8)
     return np.stack([packed >> shift & 3 for shift in (0, 2, 4, 6)], axis=1).reshape(-1).astype(np.int16)
@@ -126,15 +132,13 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     own successor.
     """
 
-    remembered = functools.lru_cache(maxsize=4)(fingerprint)  # each text is also another's successor
-
     def compare(doc_id: int, text: bytes, next_text: bytes) -> tuple:
         characters = text.decode("utf-8", "replace")
         half = len(characters) // 2
         # Four bytes hold any code point, so this part of the next text is enough.
         taken = next_text[: 4 * half].decode("utf-8", "ignore")[:half]
         edited = (characters[: len(characters) - half] + taken).encode()
-        own, changed, other = remembered(text), fingerprint(edited), remembered(next_text)
+        own, changed, other = _remembered(text), fingerprint(edited), _remembered(next_text)
         return doc_id, len(characters), hashlib.sha256(edited).hexdigest(), own, changed, likeness(own, changed), likeness(own, other)
 
     schema = (
