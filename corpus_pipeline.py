@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slipwise.llm.near_duplicates import keep_one_of_each
 from slipwise.llm.packing import pack_documents
 from slipwise.llm.quality import keep_good
-from slipwise.llm.secrets import redact_secrets
+from slipwise.llm.secret_scan import redact_secrets
 from slipwise.sources.storage import scratch_dir
 
 

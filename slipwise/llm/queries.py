@@ -21,7 +21,7 @@ from slipwise.llm import (
     pieces,
     pseudonyms,
     quality,
-    secrets,
+    secret_scan,
 )
 
 
@@ -31,7 +31,7 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Number of secrets by format in each document, and all their spans."""
-    found = secrets.scan_secrets(_read(spark, folder, "documents"))
+    found = secret_scan.scan_secrets(_read(spark, folder, "documents"))
     known = F.filter("spans", lambda s: s["kind"] != "novel")
 
     def number(kind: str):
@@ -40,8 +40,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *map(number, ("assign", "access", "hex")),
-        F.sha2(secrets.describe_spans(known), 256).alias("base_sha256"),
-        secrets.describe_spans(F.col("spans")).alias("spans"),
+        F.sha2(secret_scan.describe_spans(known), 256).alias("base_sha256"),
+        secret_scan.describe_spans(F.col("spans")).alias("spans"),
         number("novel"),
     )
 

@@ -1,8 +1,8 @@
 """Whole texts as UTF-8 bytes, and how tasks walk through them.
 
 A *word* is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return, with A-Z in lower case.  ``bytes.split`` and
-``bytes.lower`` follow exactly this rule, and bytes need no decoding.
+form feed and carriage return, with A-Z in lower case.  Words are found in
+the bytes of many texts at once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20  # arrays beside the text take some 60 times as much
 
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -29,10 +29,6 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
-def words(text: bytes) -> list[bytes]:
-    return text.lower().split()
-
-
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and texts of the next documents, about ``limit`` bytes at a time.
 
