@@ -18,6 +18,8 @@ floating-point behaviour of a job that infers double columns.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,9 +80,17 @@ def finish_stake(stake: Column, exact: bool = True) -> Column:
 
 
 def finish_mean(total: Column, n: Column, exact: bool = True) -> Column:
-    """Mean rounded half-up to two places; NULL when no value entered it."""
-    mean = F.when(n > 0, total / n)
-    return F.round(mean, 2).cast(MEASURE) if exact else F.round(mean, 2)
+    """Mean rounded half-up to two places; NULL when no value entered it.
+
+    Exact means are computed in whole hundredths.  A decimal quotient would be
+    rounded to its own scale first, and then once more.
+    """
+    if not exact:
+        return F.round(F.when(n > 0, total / n), 2)
+    twice = n.cast("decimal(20,0)") * 2
+    doubled = F.abs(total * 200).cast("decimal(38,0)") + n
+    hundredths = F.when(n > 0, (doubled - doubled % twice) / twice).cast("decimal(36,0)")
+    return (F.when(total < 0, -hundredths).otherwise(hundredths) * F.lit(Decimal("0.01"))).cast(MEASURE)
 
 
 def finish_payout(payout: Column, exact: bool = True) -> Column:

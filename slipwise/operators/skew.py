@@ -7,7 +7,8 @@ side with one partial aggregation -- keys holding at least ``hot_share`` of its
 rows, so there are at most ``1 / hot_share`` of them (a proven bound, safe to
 inline as a literal set) -- and spreads each hot key's rows over ``buckets``
 salts; the matching rows of the small side are replicated once per salt.  Cold
-keys keep salt 0 and join as usual.  The result equals the plain join.
+keys keep salt 0 and join as usual.  NULL keys are spread too.  The result equals
+the plain join.
 """
 
 from __future__ import annotations
@@ -61,13 +62,13 @@ def skew_join(
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
     hot = hot_keys(big, key, hot_share) if hot is None else hot
-    if not hot:
-        return big.join(small, key, how)
     spark = big.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot)
+    # NULL keys match nothing, so they may go anywhere, and one task should not get them all.
+    spread = is_hot | F.col(key).isNull()
     salted_big = big.withColumn(
-        SALT, F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0))
+        SALT, F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0))
     )
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
     salted_small = small.withColumn(SALT, F.explode(salts))

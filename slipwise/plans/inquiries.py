@@ -31,7 +31,8 @@ ID_KEY = "investigationClientIdt"
 # The whole accepted grammar: an object with no key or with the one allowed key
 # bound to a JSON string, number, null or boolean; white space anywhere JSON
 # allows it.  Nested values, other or repeated keys and trailing text all fail.
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+# Possessive repeats keep the match from growing the stack with a long text.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _JSON_SCALAR = rf"(?:{_JSON_STRING}|{_JSON_NUMBER}|null|true|false)"
 PARAMETERS_GRAMMAR = rf'\A[ \t\r\n]*\{{[ \t\r\n]*(?:"{ID_KEY}"[ \t\r\n]*:[ \t\r\n]*{_JSON_SCALAR}[ \t\r\n]*)?\}}[ \t\r\n]*\z'

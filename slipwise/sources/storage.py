@@ -8,6 +8,8 @@ endpoint, path-style access and credentials for the current session.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -103,10 +105,18 @@ def delete_path(spark: SparkSession, uri: str) -> bool:
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Moves ``source`` onto ``target``, replacing it.
 
-    Uses ``FileContext.rename`` with ``OVERWRITE``: atomic on HDFS and local disk,
-    so readers see either the old or the new file.  On object stores a rename is
-    a server-side copy; the bytes never pass through this process.
+    On local disk and HDFS the rename is atomic, so readers see either the old or
+    the new file.  On object stores a rename is a server-side copy; the bytes never
+    pass through this process.
     """
+    if file_system(spark, target).getUri().getScheme() == "file":
+        # Hadoop's own rename deletes a local target first.  The checksum follows its file.
+        old, new = (hadoop_path(spark, uri).toUri().getPath() for uri in (source, target))
+        os.replace(old, new)
+        checksum = os.path.join(os.path.dirname(old), f".{os.path.basename(old)}.crc")
+        if os.path.exists(checksum):
+            os.replace(checksum, os.path.join(os.path.dirname(new), f".{os.path.basename(new)}.crc"))
+        return
     jvm = spark._jvm
     conf = hadoop_conf(spark)
     src = hadoop_path(spark, source)
