@@ -45,13 +45,13 @@ class TokenIds(dict):
         wanted = set().union(*parts)
         if len(self) + len(wanted) > self.most:
             self.clear()
-        self.learn(wanted.difference(self))
+        self.learn({part for part in wanted if part not in self})
         return [b"".join(map(self.__getitem__, own)) for own in parts]
 
     def learn(self, new: set[bytes]) -> None:
         # A full stop or comma after a letter is always a token of its own.
         stems = {part: part[:-1] for part in new if part[-1:] in b".," and part[-2:-1].isalpha()}
-        plain = list({b".", b",", *new, *stems.values()}.difference(stems, self))
+        plain = [part for part in {b".", b",", *new, *stems.values()} if part not in stems and part not in self]
         encoded = self.tokenizer.encode_batch_fast([part.decode("utf-8", "replace") for part in plain], add_special_tokens=False)
         self.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(plain, encoded, strict=True))
         for part, stem in stems.items():

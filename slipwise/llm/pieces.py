@@ -158,7 +158,7 @@ class Pieces(dict):
         wanted = set().union(*parts)
         if len(self) + len(wanted) > self.most:
             self.clear()
-        new = list(wanted.difference(self))
+        new = [part for part in wanted if part not in self]
         for at in range(0, len(new), 50_000):
             self.learn(new[at : at + 50_000])
         return [b"".join(map(self.__getitem__, own)) for own in parts]

@@ -149,7 +149,7 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[sec
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         novelty = Novelty()
-        for batch in batches:
+        for batch in (whole.slice(row, 256) for whole in batches for row in range(0, whole.num_rows, 256)):
             texts = []
             for value in batch.column(at):
                 text = value.as_py()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 1 << 20  # arrays beside the text take some 60 times as much
+CHUNK_BYTES = 1 << 19  # arrays beside the text take some 60 times as much
 
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -47,6 +47,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             ids.append(doc_id)
             texts.append(value)
             size += len(value)
+        pa.default_memory_pool().release_unused()
     if texts:
         yield ids, texts
 
