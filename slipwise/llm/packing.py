@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwise.llm.text import chunks, id_and_text
+from slipwise.llm.text import chunks, id_and_text, keep_first
 from slipwise.sources.storage import checkpoint_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -83,6 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        keep_first(known)
 
     return id_and_text(docs, id_column, text_column).mapInArrow(cut, PIECE_SCHEMA)
 

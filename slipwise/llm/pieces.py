@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slipwise.llm.text import chunks, id_and_text
+from slipwise.llm.text import chunks, id_and_text, keep_first
 
 MARK = "▁".encode()  # stands for a space
 UNIT = re.compile(rb" *[^ ]+| +")
@@ -186,6 +186,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id"
         for numbers, texts in chunks(batches):
             found = [np.frombuffer(ids, "<i4") for ids in known.encode(texts)]
             yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        keep_first(known)
 
     return id_and_text(docs, id_column, text_column).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -219,5 +220,6 @@ def check_round_trip(docs: DataFrame, model_path: str, id_column: str = "doc_id"
                 pa.array([known.decode(ids) == text for ids, text in zip(found, texts, strict=True)]),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_ids", "ids_crc32", "same"])
+        keep_first(known)
 
     return id_and_text(docs, id_column, text_column).mapInArrow(check, "doc_id long, n_ids long, ids_crc32 long, same boolean")

@@ -8,6 +8,7 @@ the bytes of many texts at once.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -102,6 +103,16 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(data, start, end), counts
 
 
+def keep_first(memory: dict, most: int = 250_000) -> None:
+    """Forgets all but the entries learned first, which common words mostly are.
+
+    Called at the end of a task, so that a waiting worker holds little memory.
+    """
+    first = list(itertools.islice(memory.items(), most))
+    memory.clear()
+    memory.update(first)
+
+
 def joined(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``ids`` to join with: broadcast up to ``most`` rows, a few megabytes; more are shuffled.
 
