@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from slipwise.operators.skew import skew_join
+from slipwise.operators.skew import hot_keys, skew_join
 from slipwise.schema import MEASURE, MULTIPLE, SIMPLE
 
 
@@ -32,7 +32,7 @@ def slip_legs(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> DataFra
     slips = slip.select("idt_ticket", "idt_client", "cod_ticket_type", "num_final_odd")
     bets = wager.select("idt_bet", "num_odd", "des_bet")
     return (
-        skew_join(slip_leg.join(slips, "idt_ticket", "inner"), bets, "idt_bet", "inner")
+        skew_join(slip_leg.join(slips, "idt_ticket", "inner"), bets, "idt_bet", "inner", hot=hot_keys(slip_leg, "idt_bet"))
         .select("idt_ticket_bet", "idt_ticket", "idt_bet", "idt_client", "cod_ticket_type", "num_final_odd", "num_odd", "des_bet")
     )
 
@@ -61,7 +61,8 @@ def orphan_legs(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> DataF
     """Legs pointing to a slip or a bet that does not exist."""
     slips = slip.select("idt_ticket").distinct().withColumn("_slip", F.lit(True))
     bets = wager.select("idt_bet").withColumn("_bet", F.lit(True))
-    tagged = skew_join(distinct_legs(slip_leg).join(slips, "idt_ticket", "left"), bets, "idt_bet", "left")
+    hot = hot_keys(slip_leg, "idt_bet")
+    tagged = skew_join(distinct_legs(slip_leg).join(slips, "idt_ticket", "left"), bets, "idt_bet", "left", hot=hot)
     missing = (
         F.when(F.col("_slip").isNull() & F.col("_bet").isNull(), F.lit("both"))
         .when(F.col("_slip").isNull(), F.lit("slip"))
@@ -170,7 +171,8 @@ def slip_odds_check(slip: DataFrame, slip_leg: DataFrame, wager: DataFrame) -> D
         F.col("num_final_odd").isNotNull()
     )
     bets = wager.select("idt_bet", "num_odd")
-    legs = skew_join(distinct_legs(slip_leg).select("idt_ticket_bet", "idt_ticket", "idt_bet"), bets, "idt_bet", "left")
+    picks = distinct_legs(slip_leg).select("idt_ticket_bet", "idt_ticket", "idt_bet")
+    legs = skew_join(picks, bets, "idt_bet", "left", hot=hot_keys(slip_leg, "idt_bet"))
     approx = legs.groupBy("idt_ticket").agg(
         F.count(F.lit(1)).alias("leg_count"),
         F.count("num_odd").alias("_priced"),

@@ -78,30 +78,25 @@ def client_ticket_count(bettor: DataFrame, slip: DataFrame) -> DataFrame:
     return report_columns(bettor).join(counts, CLIENT, "inner")
 
 
-def _long_by_type(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Two rows per client (types 1 and 2) from the per-level raw columns."""
+def _long_by_type(raw: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Two rows per client (types 1 and 2) with the named raw parts; others are not computed."""
     structs = []
     for level, code in LEVELS[:2]:
         fields = [F.lit(code).alias("cod_ticket_type")]
-        fields += [F.col(f"{level}_{part}").alias(part) for part in RAW_PARTS]
+        fields += [F.col(f"{level}_{part}").alias(name) for part, name in names.items()]
         structs.append(F.struct(*fields))
-    exploded = raw.select(CLIENT, F.inline(F.array(*structs)))
-    return exploded.select(CLIENT, "cod_ticket_type", *columns)
+    return raw.select(CLIENT, F.inline(F.array(*structs)))
 
 
 def type_ticket_count(bettor: DataFrame, slip: DataFrame) -> DataFrame:
     """Slip count per active client and ticket type, both types always present."""
-    raw = active_raw(bettor, slip)
-    return _long_by_type(raw, [F.col("n").alias("ticket_count")])
+    return _long_by_type(active_raw(bettor, slip), {"n": "ticket_count"})
 
 
 def status_counts(bettor: DataFrame, slip: DataFrame) -> DataFrame:
     """Pending, won and lost counts per active client and ticket type."""
-    raw = active_raw(bettor, slip)
-    return _long_by_type(
-        raw,
-        [F.col("pending").alias("pending_count"), F.col("won").alias("won_count"), F.col("lost").alias("lost_count")],
-    )
+    names = {"pending": "pending_count", "won": "won_count", "lost": "lost_count"}
+    return _long_by_type(active_raw(bettor, slip), names)
 
 
 def type_breakdown(bettor: DataFrame, slip: DataFrame, exact: bool = True) -> DataFrame:

@@ -22,7 +22,7 @@ class NoTransactionsError(LookupError):
     """The client under investigation is unknown or has no slip."""
 
     def __init__(self, client_id_text: str):
-        super().__init__(f"No transactions found for clientIdt={client_id_text}")
+        super().__init__(f"client {client_id_text!r} has no slips to report")
         self.client_id_text = client_id_text
 
 
@@ -51,7 +51,7 @@ def report_columns(bettor: DataFrame) -> DataFrame:
     return bettor.select(*CLIENT_FIELDS).dropDuplicates([CLIENT])
 
 
-def client_tickets(bettor: DataFrame, slip: DataFrame, hot: list | None = None) -> DataFrame:
+def client_tickets(bettor: DataFrame, slip: DataFrame, hot: dict[object, int] | None = None) -> DataFrame:
     """Inner join of clients and their slips with the 3 + 5 report columns.
 
     Repeated slip rows stay repeated; a repeated bettor row does not multiply.
@@ -96,11 +96,11 @@ def active_clients(bettor: DataFrame, slip: DataFrame) -> DataFrame:
 def approx_active_clients(bettor: DataFrame, slip: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated number of active clients (HyperLogLog++), hence the report size.
 
-    No exact distinct runs: the slip rows whose client exists are kept by a
-    semi-join (hot clients salted over many tasks) and their ids go straight
-    into the sketch, whose relative standard deviation is ``relative_sd``.
+    The slip rows whose client exists are kept by a semi-join, hot clients spread
+    by slip id over many tasks, and their ids go straight into the sketch, whose
+    relative standard deviation is ``relative_sd``.
     """
-    ids = slip.select(CLIENT).where(F.col(CLIENT).isNotNull())
+    ids = slip.select(CLIENT, "idt_ticket").where(F.col(CLIENT).isNotNull())
     active = skew_join(ids, bettor.select(CLIENT), CLIENT, "left_semi")
     return active.agg(F.approx_count_distinct(CLIENT, relative_sd).cast("double").alias("active_clients"))
 
@@ -131,10 +131,9 @@ def require_activity(bettor: DataFrame, slip: DataFrame, client_id: int, client_
 REPORT_COLUMNS_SQL = "SELECT DISTINCT idt_client, nam_client, num_document FROM bettor"
 
 CLIENT_TICKETS_SQL = """
-SELECT c.idt_client, c.nam_client, c.num_document, t.idt_ticket, t.num_amount,
-       t.cod_ticket_type, t.cod_ticket_status, t.num_final_odd
-FROM (SELECT DISTINCT idt_client, nam_client, num_document FROM bettor) c
-JOIN slip t ON c.idt_client = t.idt_client
+WITH people AS (FROM bettor SELECT DISTINCT idt_client, nam_client, num_document)
+FROM slip INNER JOIN people USING (idt_client)
+SELECT idt_client, nam_client, num_document, idt_ticket, num_amount, cod_ticket_type, cod_ticket_status, num_final_odd
 """
 
 FILTER_CLIENT_SQL = "SELECT * FROM (" + CLIENT_TICKETS_SQL + ") WHERE idt_client = 5"

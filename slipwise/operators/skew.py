@@ -3,45 +3,45 @@
 A shop's counter account can own a third of all slips, and a cup final can
 appear on a large share of all legs.  In a hash-partitioned join every row of
 such a key lands in one task.  ``skew_join`` finds the *hot* keys of the big
-side with one partial aggregation -- keys holding at least ``hot_share`` of its
-rows, so there are at most ``1 / hot_share`` of them (a proven bound, safe to
-inline as a literal set) -- and spreads each hot key's rows over ``buckets``
-salts; the matching rows of the small side are replicated once per salt.  Cold
-keys keep salt 0 and join as usual.  NULL keys are spread too.  The result equals
-the plain join.
+side, those with more rows than an average partition, and splits each into parts
+of about that size by a salt.  The matching rows of the small side are repeated
+for each salt.  All hot keys together have at most twice as many salts as there
+are partitions, so little is repeated and their table is safe to broadcast.  NULL
+keys are spread too.  The result equals the plain join, whichever keys are hot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SALT = "_salt"
+SALT, SALTS = "_salt", "_salts"
 
 
-def hot_keys(big: DataFrame, key: str, hot_share: float = 0.01) -> list:
-    """Keys of ``big`` holding at least ``hot_share`` of its rows (NULL excluded).
+MOST_KEYS = 10_000  # the largest k of approx_top_k
 
-    One job: a partial aggregation by key (NULL is a group too, so the group
-    sizes add up to the row count) feeds both the total and the top
-    ``1 / hot_share`` keys, sharing one shuffle.  At most that many keys come
-    back to the driver.
+
+def partitions_of(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(big: DataFrame, key: str, partitions: int | None = None) -> dict[object, int]:
+    """Keys of ``big`` with more rows than an average of ``partitions``, each with its number of salts.
+
+    One pass keeps a small sketch of frequent keys in each task, and no row is
+    shuffled.  The sketch may misjudge a key close to the limit, which changes how
+    rows are laid out but not the result of a join.  NULL is left out.
     """
-    limit = int(1 / hot_share) + 1
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_n")).select(F.lit(True).alias("_total"), F.lit(None).cast(big.schema[key].dataType).alias(key), "_n")
-    top = (
-        counts.where(F.col(key).isNotNull())
-        .orderBy(F.col("_n").desc())
-        .limit(limit)
-        .select(F.lit(False).alias("_total"), key, "_n")
-    )
-    rows = total.unionByName(top).collect()
-    n = next((row["_n"] for row in rows if row["_total"]), None) or 0
-    if n == 0:
-        return []
-    threshold = max(int(n * hot_share), 1)
-    return [row[key] for row in rows if not row["_total"] and row["_n"] >= threshold]
+    partitions = partitions or partitions_of(big)
+    most = min(partitions, MOST_KEYS)
+    tracked = min(1_000_000, max(10_000, 16 * most))
+    found = big.select(F.col(key).alias("key")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr(f"approx_top_k(key, {most}, {tracked}) FILTER (WHERE key IS NOT NULL)").alias("top"),
+    ).first()
+    salts = {item["item"]: -(-item["count"] * partitions // found["rows"]) for item in found["top"] or []}
+    return {value: n for value, n in salts.items() if n > 1}
 
 
 def skew_join(
@@ -49,27 +49,26 @@ def skew_join(
     small: DataFrame,
     key: str,
     how: str = "inner",
-    hot: list | None = None,
-    hot_share: float = 0.01,
-    buckets: int | None = None,
+    hot: dict[object, int] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``big`` salted.
 
     ``how`` is one of inner, left, left_semi, left_anti (``big`` on the left,
     so each big row meets at most the one copy of a small row with its salt).
-    Pass ``hot`` to reuse known hot keys; otherwise they are measured.
+    Pass ``hot`` to reuse known hot keys; otherwise they are measured.  Salts are
+    hashes of whole rows, so ``big`` should keep a column in which its rows differ.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
-    hot = hot_keys(big, key, hot_share) if hot is None else hot
-    spark = big.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot)
+    partitions = partitions or partitions_of(big)
+    hot = hot_keys(big, key, partitions) if hot is None else hot
+    schema = T.StructType([T.StructField(key, big.schema[key].dataType), T.StructField(SALTS, T.IntegerType())])
+    salts = F.broadcast(big.sparkSession.createDataFrame(list(hot.items()), schema))
     # NULL keys match nothing, so they may go anywhere, and one task should not get them all.
-    spread = is_hot | F.col(key).isNull()
-    salted_big = big.withColumn(
-        SALT, F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0))
-    )
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
-    salted_small = small.withColumn(SALT, F.explode(salts))
+    parts = F.when(F.col(key).isNull(), partitions).otherwise(F.coalesce(SALTS, F.lit(1)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), parts)
+    salted_big = big.join(salts, key, "left").withColumn(SALT, salt).drop(SALTS)
+    every = F.sequence(F.lit(0).cast("long"), F.coalesce(SALTS, F.lit(1)).cast("long") - 1)
+    salted_small = small.join(salts, key, "left").withColumn(SALT, F.explode(every)).drop(SALTS)
     return salted_big.join(salted_small, [key, SALT], how).drop(SALT)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slipwise.operators.selection import NoTransactionsError
 from slipwise.plans.inquiries import resolve_text
 from slipwise.plans.report import full_report, investigation_report
-from slipwise.sinks.text import publish
+from slipwise.sinks.text import publish_rows
 from slipwise.sources.csv import load_csv_exports
 from slipwise.sources.tables import Exports, load_tables, register_tables
 
@@ -112,7 +112,7 @@ def run(
     if strict:
         check_exports(exports)
     mode, client_id, report = build_report(exports, resolved, exact)
-    count = publish(report, output_dir, file_name)
+    report, count = publish_rows(report, output_dir, file_name)
     log.info("report mode=%s client=%s lines=%d", mode, client_id, count)
     return JobResult(mode, client_id, count, f"{output_dir.rstrip('/')}/{file_name}", report)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from slipwise.functions.measures import AMOUNT, ODD
 from slipwise.functions.text import header_line, summary_line, type_line
 from slipwise.operators.metrics import PER_CLIENT_SQL, client_metrics, sql_mean
-from slipwise.operators.selection import CLIENT, require_activity
+from slipwise.operators.selection import CLIENT, active_clients, require_activity
 from slipwise.schema import MULTIPLE, SIMPLE
 
 LINE_COLUMNS = ("idt_client", "line_no", "line")
@@ -157,9 +157,9 @@ def investigation_metrics(bettor: DataFrame, slip: DataFrame, client_id: int) ->
     return client_metrics(bettor, slip, client_id)
 
 
-def report_line_count(report: DataFrame) -> DataFrame:
-    """Number of report lines, as one row."""
-    return report.agg(F.count(F.lit(1)).alias("line_count"))
+def report_line_count(bettor: DataFrame, slip: DataFrame) -> DataFrame:
+    """Number of lines of the full report, as one row: four for each active client."""
+    return active_clients(bettor, slip).agg((F.count(F.lit(1)) * 4).alias("line_count"))
 
 
 def concat_blocks(*reports: DataFrame) -> DataFrame:

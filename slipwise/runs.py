@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipwise.operators import diff as _diff
 from slipwise.operators import legs as _legs
 from slipwise.operators import metrics as _metrics
 from slipwise.operators import quality as _quality
@@ -38,16 +37,35 @@ def _legs_tables(spark: SparkSession, root: str):
 # --- the report and its records ---------------------------------------------------
 
 
-def full_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report.full_report(*_clients_and_slips(spark, root))
+def _publish(report: DataFrame, output_dir: str | None, file_name: str) -> DataFrame:
+    """Publishes a report and returns the rows written, without building them again."""
+    output_dir = output_dir or _storage.scratch_dir(report.sparkSession, "reports")
+    return _sinks.publish_rows(report, output_dir, file_name)[0]
+
+
+def full_report(spark: SparkSession, root: str, output_dir: str | None = None, file_name: str = "report.txt") -> DataFrame:
+    """Publishes the report of every active client as ``output_dir/file_name`` (a fresh
+    scratch folder by default) and returns its lines."""
+    return _publish(_report.full_report(*_clients_and_slips(spark, root)), output_dir, file_name)
 
 
 def full_report_double(spark: SparkSession, root: str) -> DataFrame:
     return _report.full_report_double(*_clients_and_slips(spark, root))
 
 
-def investigation_report(spark: SparkSession, root: str, client_id_text: str = str(HOT_CLIENT)) -> DataFrame:
-    return _report.investigation_report(*_clients_and_slips(spark, root), client_id_text)
+def investigation_report(
+    spark: SparkSession,
+    root: str,
+    client_id_text: str = str(HOT_CLIENT),
+    output_dir: str | None = None,
+    file_name: str = "investigation.txt",
+) -> DataFrame:
+    """Publishes the four lines of one client and returns them.
+
+    An invalid id, or one without slips, raises an error and leaves an earlier file.
+    """
+    report = _report.investigation_report(*_clients_and_slips(spark, root), client_id_text)
+    return _publish(report, output_dir, file_name)
 
 
 def header_record(spark: SparkSession, root: str) -> DataFrame:
@@ -67,24 +85,24 @@ def client_block(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_line_count(spark: SparkSession, root: str) -> DataFrame:
-    return _report.report_line_count(full_report(spark, root))
+    return _report.report_line_count(*_clients_and_slips(spark, root))
 
 
 def report_order(spark: SparkSession, root: str) -> DataFrame:
-    return _report.report_order(full_report(spark, root))
+    return _report.report_order(_report.full_report(*_clients_and_slips(spark, root)))
 
 
 def text_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Writes the full report into ``folder`` (a fresh scratch folder by default)
     and reads the written file back as (position, line)."""
     folder = folder or _storage.scratch_dir(spark, "text-sink")
-    _sinks.write_lines(full_report(spark, root), folder)
+    _sinks.write_lines(_report.full_report(*_clients_and_slips(spark, root)), folder)
     (part,) = _sinks.part_files(spark, folder)
     return _sinks.read_lines(spark, _storage.join_uri(folder, part))
 
 
 def uri_storage(spark: SparkSession, root: str, output_dir: str | None = None, endpoint: str | None = None) -> DataFrame:
-    """Reads the exports and publishes the report through fully qualified URIs.
+    """Loads all four exports and publishes the report through fully qualified URIs.
 
     The object-store settings (endpoint, path-style access) are applied to the
     session; a plain path is qualified by the default file system first.  The
@@ -93,8 +111,9 @@ def uri_storage(spark: SparkSession, root: str, output_dir: str | None = None, e
     _storage.configure_object_store(spark, endpoint=endpoint, path_style_access=True)
     root_uri = qualify(spark, root)
     output_dir = qualify(spark, output_dir or _storage.scratch_dir(spark, "uri-storage"))
-    bettor, slip = _clients_and_slips(spark, root_uri)
-    _sinks.publish(_report.full_report(bettor, slip), output_dir, "report.txt")
+    exports = load_tables(spark, root_uri)
+    register_tables(exports)
+    _sinks.publish(_report.full_report(exports.bettor, exports.slip), output_dir, "report.txt")
     return _sinks.read_lines(spark, _storage.join_uri(output_dir, "report.txt"))
 
 
@@ -308,11 +327,3 @@ def report_job(spark: SparkSession, root: str, parameters: str = "{}", output_di
 
     output_dir = output_dir or _storage.scratch_dir(spark, "report-job")
     return run(spark, root, output_dir, parameters).report
-
-
-def report_diff(left: DataFrame, right: DataFrame) -> DataFrame:
-    return _diff.report_diff(left, right)
-
-
-def report_diff_positional(left: DataFrame, right: DataFrame) -> DataFrame:
-    return _diff.report_diff_positional(left, right)

@@ -35,6 +35,27 @@ log = logging.getLogger(__name__)
 REPORT_ORDER = ("idt_client", "line_no")
 
 
+def sort_lines(lines: DataFrame, order: tuple[str, ...] = REPORT_ORDER, line_col: str = "line") -> DataFrame:
+    """The lines computed once, sorted by many tasks and kept in the checkpoint folder."""
+    checkpoint_dir(lines.sparkSession)
+    ordered = lines.select(*order, line_col).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.checkpoint(eager=True)
+
+
+def write_sorted(ordered: DataFrame, folder: str, line_col: str = "line") -> int:
+    """Writes ``line_col`` as one text file in ``folder``, rows in the order they have.
+
+    Earlier contents of the folder are replaced.  Returns the number of lines
+    written, observed during the write (no separate counting job).
+    """
+    observation = Observation("written_lines")
+    counted = ordered.observe(observation, F.count(F.lit(1)).alias("line_count"))
+    counted.select(line_col).coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(folder)
+    count = int(observation.get.get("line_count", 0) or 0)
+    log.info("wrote %d report lines to %s", count, folder)
+    return count
+
+
 def write_lines(
     lines: DataFrame,
     folder: str,
@@ -44,32 +65,13 @@ def write_lines(
 ) -> int:
     """Writes ``line_col`` in ``order`` as exactly one text file in ``folder``.
 
-    Earlier contents of the folder are replaced.  Returns the number of lines
-    written, observed during the write (no separate counting job).
-
     With ``presort`` the lines are range-partitioned and sorted by many tasks
     and checkpointed, so the one writing task only streams sorted partitions
     in order; without it that task also sorts each range partition, which is
     cheaper for small reports.
     """
-    observation = Observation("written_lines")
-    if presort:
-        checkpoint_dir(lines.sparkSession)
-        ordered = lines.select(*order, line_col).repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered = ordered.checkpoint(eager=True)
-    else:
-        ordered = lines.orderBy(*order)
-    counted = ordered.observe(observation, F.count(F.lit(1)).alias("line_count"))
-    (
-        counted.select(line_col)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(folder)
-    )
-    count = int(observation.get.get("line_count", 0) or 0)
-    log.info("wrote %d report lines to %s", count, folder)
-    return count
+    ordered = sort_lines(lines, order, line_col) if presort else lines.orderBy(*order)
+    return write_sorted(ordered, folder, line_col)
 
 
 def part_files(spark: SparkSession, folder: str) -> list[str]:
@@ -83,8 +85,7 @@ def staging_folder(output_dir: str, file_name: str) -> str:
 def stage(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER) -> tuple[str, int]:
     """Writes the report into its staging folder; returns (folder, line count)."""
     folder = staging_folder(output_dir, file_name)
-    count = write_lines(lines, folder, order)
-    return folder, count
+    return folder, write_lines(lines, folder, order)
 
 
 def promote(spark: SparkSession, output_dir: str, file_name: str) -> str:
@@ -104,16 +105,23 @@ def promote(spark: SparkSession, output_dir: str, file_name: str) -> str:
     return target
 
 
-def publish(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER) -> int:
-    """Writes the report and publishes it as ``output_dir/file_name``.
+def publish_rows(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER) -> tuple[DataFrame, int]:
+    """Publishes the report as ``output_dir/file_name``; returns its rows and their number.
 
-    Returns the number of lines.  Only the target file is replaced.
+    The rows are those that were written: reading them does not build the report
+    again.  Only the target file is replaced.
     """
     spark = lines.sparkSession
-    _, count = stage(lines, output_dir, file_name, order)
+    ordered = sort_lines(lines, order)
+    count = write_sorted(ordered, staging_folder(output_dir, file_name))
     promote(spark, output_dir, file_name)
     log.info("published %d lines as %s", count, join_uri(output_dir, file_name))
-    return count
+    return ordered, count
+
+
+def publish(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER) -> int:
+    """Publishes the report as ``output_dir/file_name``; returns the number of lines."""
+    return publish_rows(lines, output_dir, file_name, order)[1]
 
 
 def read_lines(spark: SparkSession, uri: str, name: str = "position") -> DataFrame:

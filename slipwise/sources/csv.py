@@ -54,20 +54,27 @@ def read_csv(
     return bind_by_name(raw, schema, uri)
 
 
+def has_text(schema: T.StructType) -> bool:
+    return any(isinstance(field.dataType, T.StringType) for field in schema)
+
+
 def export_uri(folder: str, storage_name: str) -> str:
     return join_uri(folder, f"{SOURCE_NAMES[storage_name]}.csv")
 
 
-def load_csv_exports(spark: SparkSession, folder: str, multi_line: bool = True) -> Exports:
+def load_csv_exports(spark: SparkSession, folder: str) -> Exports:
     """Loads ``client.csv``, ``ticket.csv``, ``bet.csv`` and ``ticket_bet.csv``.
 
+    Slips and legs, the largest exports, have no text column and so no quoted line
+    breaks: many tasks read parts of one file.
+
     All four must exist; a missing one fails the load, naming it, before
     anything is read.
     """
     uris = {SOURCE_NAMES[name] + ".csv": export_uri(folder, name) for name in REPORT_EXPORTS}
     require_paths(spark, uris)
     frames = {
-        name: read_csv(spark, export_uri(folder, name), SCHEMAS[name], multi_line=multi_line)
+        name: read_csv(spark, export_uri(folder, name), SCHEMAS[name], multi_line=has_text(SCHEMAS[name]))
         for name in REPORT_EXPORTS
     }
     return Exports(**frames)

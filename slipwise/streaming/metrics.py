@@ -5,10 +5,8 @@ a static table.  A stateful aggregation keeps each client's *raw* figures
 (counts and exact sums, see :mod:`slipwise.functions.measures`) in Spark's
 state store, checkpointed with the stream's progress, so a restart resumes
 where it stopped without losing or double counting a row.  Each micro-batch
-emits only the clients whose figures changed (update mode); ``foreachBatch``
-merges them into a metrics table with one row per client, updated in place
-bucket by bucket (:class:`BucketedTable`), under the batch id, so replaying
-a batch after a failure rewrites the same files.
+writes the figures of all clients (complete mode) into a folder named for the
+batch, so replaying a batch after a failure rewrites the same folder.
 
 Averages and roundings are finished when the table is read, from the exact
 sums, so the result does not depend on how rows were split into batches.
@@ -16,11 +14,10 @@ sums, so the result does not depend on how rows were split into batches.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,20 +26,12 @@ from slipwise.functions.measures import raw_level_aggregates
 from slipwise.operators.selection import CLIENT, report_columns
 from slipwise.plans.report import blocks_to_lines, render_records
 from slipwise.schema import SLIP
-from slipwise.sinks.text import promote, stage
-from slipwise.sources.storage import (
-    checkpoint_dir,
-    delete_path,
-    file_system,
-    hadoop_path,
-    join_uri,
-    list_files,
-    replace_file,
-)
+from slipwise.sinks.text import publish
+from slipwise.sources.storage import checkpoint_dir, delete_path, join_uri, list_dirs, path_exists
 
 log = logging.getLogger(__name__)
 
-_VERSION_PREFIX = "version="
+_BATCH = "batch-"
 
 
 def read_slip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -62,148 +51,52 @@ def running_raw_measures(slips: DataFrame) -> DataFrame:
     return slips.where(F.col(CLIENT).isNotNull()).groupBy(CLIENT).agg(*aggs)
 
 
-class BucketedTable:
-    """A keyed Parquet table whose rows are updated in place, bucket by bucket.
+def _batch_uri(table_uri: str, batch_id: int) -> str:
+    return join_uri(table_uri, f"{_BATCH}{batch_id:012d}")
 
-    Rows are hashed on ``key`` into ``buckets`` buckets.  A merge rewrites only
-    the buckets that hold a changed key, in one partitioned write under the
-    batch id; a small manifest per batch records which version each bucket is
-    at.  Readers take the latest manifest, so they see whole batches only, and
-    replaying a batch rewrites the same files.  Bucket versions this process
-    wrote are removed once neither the latest nor the previous manifest
-    refers to them.
-    """
 
-    def __init__(self, spark: SparkSession, uri: str, key: str = CLIENT, buckets: int = 64):
-        self.spark = spark
-        self.uri = uri
-        self.key = key
-        self.buckets = buckets
-        self._written: set[tuple[int, int]] = set()
-
-    def _manifests_uri(self) -> str:
-        return join_uri(self.uri, "_manifests")
-
-    def _manifest_uri(self, batch_id: int) -> str:
-        return join_uri(self._manifests_uri(), f"{batch_id:020d}.json")
-
-    def _bucket_uri(self, version: int, bucket: int) -> str:
-        return join_uri(self.uri, f"{_VERSION_PREFIX}{version}", f"bucket={bucket}")
-
-    def bucket_of(self, key_col: Column) -> Column:
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets))
-
-    def manifests(self) -> list[int]:
-        return sorted(
-            int(name[: -len(".json")])
-            for name, _ in list_files(self.spark, self._manifests_uri())
-            if name.endswith(".json") and not name.startswith(".")
-        )
-
-    def latest(self, below: int | None = None) -> int | None:
-        candidates = [m for m in self.manifests() if below is None or m < below]
-        return candidates[-1] if candidates else None
-
-    def load_manifest(self, batch_id: int | None) -> dict[int, int]:
-        if batch_id is None:
-            return {}
-        fs = file_system(self.spark, self._manifest_uri(batch_id))
-        stream = fs.open(hadoop_path(self.spark, self._manifest_uri(batch_id)))
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return {int(b): int(v) for b, v in json.loads(text).items()}
-
-    def _write_manifest(self, batch_id: int, manifest: dict[int, int]) -> None:
-        target = self._manifest_uri(batch_id)
-        staging = join_uri(self._manifests_uri(), f".{batch_id:020d}.json.tmp")
-        fs = file_system(self.spark, staging)
-        out = fs.create(hadoop_path(self.spark, staging), True)
-        out.write(bytearray(json.dumps({str(b): v for b, v in sorted(manifest.items())}), "utf-8"))
-        out.close()
-        replace_file(self.spark, staging, target)
-
-    def read(self, batch_id: int | None = None) -> DataFrame | None:
-        batch_id = self.latest() if batch_id is None else batch_id
-        manifest = self.load_manifest(batch_id)
-        if not manifest:
-            return None
-        paths = [self._bucket_uri(v, b) for b, v in sorted(manifest.items())]
-        return self.spark.read.parquet(*paths)
-
-    def merge(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Replaces the rows of changed keys (and adds new keys) as of ``batch_id``."""
-        previous = self.load_manifest(self.latest(below=batch_id))
-        tagged = changed.withColumn("bucket", self.bucket_of(F.col(self.key)))
-        touched = sorted(row["bucket"] for row in tagged.select("bucket").distinct().collect())
-        old_paths = [self._bucket_uri(previous[b], b) for b in touched if b in previous]
-        merged = tagged
-        if old_paths:
-            old = self.spark.read.parquet(*old_paths).withColumn("bucket", self.bucket_of(F.col(self.key)))
-            merged = old.join(tagged.select(self.key), self.key, "left_anti").unionByName(tagged)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(join_uri(self.uri, f"{_VERSION_PREFIX}{batch_id}"))
-        manifest = dict(previous)
-        manifest.update({b: batch_id for b in touched})
-        self._write_manifest(batch_id, manifest)
-        # Keep what this manifest and the one before reference: a replay of this
-        # batch starts again from the previous manifest.
-        keep = {(v, b) for b, v in manifest.items()} | {(v, b) for b, v in previous.items()}
-        self._written |= {(batch_id, b) for b in touched}
-        for version, bucket in sorted(self._written - keep):
-            delete_path(self.spark, self._bucket_uri(version, bucket))
-        self._written &= keep
-        return self.read(batch_id)
-
-
-def merge_changes(table: BucketedTable, changed: DataFrame, batch_id: int) -> DataFrame:
-    """Writes the table as of ``batch_id``: changed keys replaced, new keys added."""
-    return table.merge(changed, batch_id)
+def latest_figures(spark: SparkSession, table_uri: str) -> DataFrame:
+    """Raw figures of all clients as of the last batch that was written whole."""
+    for name in sorted((n for n in list_dirs(spark, table_uri) if n.startswith(_BATCH)), reverse=True):
+        if path_exists(spark, join_uri(table_uri, name, "_SUCCESS")):
+            return spark.read.parquet(join_uri(table_uri, name))
+    raise FileNotFoundError(f"no complete batch in {table_uri}")
 
 
 def metrics_table_view(spark: SparkSession, table_uri: str, bettor: DataFrame) -> DataFrame:
-    """Current client metrics from the latest table version and client identity."""
-    raw = BucketedTable(spark, table_uri).read()
-    if raw is None:
-        raise FileNotFoundError(f"no committed batch in {table_uri}")
-    return metrics_from_raw(report_columns(bettor).join(raw, CLIENT, "inner"))
+    """Current client metrics, from the latest figures and client identity."""
+    return metrics_from_raw(report_columns(bettor).join(latest_figures(spark, table_uri), CLIENT, "inner"))
 
 
 def start_client_metrics(
     slips: DataFrame,
     table_uri: str,
     checkpoint_uri: str,
-    on_version: Callable[[DataFrame, int], None] | None = None,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream that maintains the raw metrics table at ``table_uri``.
+    """Starts the stream that keeps all clients' raw figures at ``table_uri``.
 
-    ``on_version(raw_table, batch_id)`` runs after each new version is written
-    (used to republish the report).  With ``available_now`` the query processes
-    what has arrived, in as many batches as the source allows, then stops.
+    ``on_batch(figures, batch_id)`` runs after each batch is written (used to
+    republish the report).  With ``available_now`` the query processes what has
+    arrived, in as many batches as the source allows, then stops.  The last two
+    batches stay, for readers that have just opened the older one; of those before,
+    the ones that this run wrote are removed.
     """
-    spark = slips.sparkSession
-    table = BucketedTable(spark, table_uri)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used twice (keys to replace, rows to add): persist it so
-        # the stateful step runs once per batch.
-        changed = batch.persist()
-        try:
-            merged = merge_changes(table, changed, batch_id)
-            if on_version is not None:
-                on_version(merged, batch_id)
-        finally:
-            changed.unpersist()
-
-    writer = (
-        running_raw_measures(slips)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_uri)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    written: list[int] = []
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        uri = _batch_uri(table_uri, batch_id)
+        batch.write.mode("overwrite").parquet(uri)
+        if on_batch is not None:
+            on_batch(batch.sparkSession.read.parquet(uri), batch_id)
+        written.append(batch_id)
+        while len(written) > 2:
+            delete_path(batch.sparkSession, _batch_uri(table_uri, written.pop(0)))
+
+    figures = running_raw_measures(slips).writeStream.outputMode("complete").foreachBatch(keep)
+    figures = figures.option("checkpointLocation", checkpoint_uri)
+    return (figures.trigger(availableNow=True) if available_now else figures.trigger(processingTime="10 seconds")).start()
 
 
 def start_full_report(
@@ -217,30 +110,18 @@ def start_full_report(
 ) -> StreamingQuery:
     """Republishes the full report after every micro-batch.
 
-    Each version of the metrics table is rendered with the static client
-    identity and published through staging, so the published file is always a
-    complete report of the rows seen so far and readers never see a partial one.
+    Each batch's figures are rendered with the static client identity and
+    published through staging, so the published file is always a complete report
+    of the rows seen so far and readers never see a partial one.  Without any
+    client's slips it is empty.
     """
-    spark = slips.sparkSession
     # Client identity is static: deduplicated and checkpointed once, not per batch.
-    checkpoint_dir(spark)
+    checkpoint_dir(slips.sparkSession)
     identity = report_columns(bettor).checkpoint(eager=True)
 
-    def republish(raw_table: DataFrame, batch_id: int) -> None:
-        metrics = metrics_from_raw(identity.join(raw_table, CLIENT, "inner"))
-        stage(blocks_to_lines(render_records(metrics)), output_dir, file_name)
-        promote(spark, output_dir, file_name)
+    def republish(figures: DataFrame, batch_id: int) -> None:
+        metrics = metrics_from_raw(identity.join(figures, CLIENT, "inner"))
+        publish(blocks_to_lines(render_records(metrics)), output_dir, file_name)
         log.info("republished %s after batch %d", file_name, batch_id)
 
     return start_client_metrics(slips, table_uri, checkpoint_uri, republish, available_now)
-
-
-__all__ = [
-    "BucketedTable",
-    "merge_changes",
-    "metrics_table_view",
-    "read_slip_stream",
-    "running_raw_measures",
-    "start_client_metrics",
-    "start_full_report",
-]

@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from builders import EDGE_CLIENTS, EDGE_SLIPS, bettors, legs, slips, wagers
+from builders import EDGE_CLIENTS, EDGE_REPORT_DOUBLE, EDGE_SLIPS, bettors, legs, slips, wagers
+from slipwise.plans import job
 from slipwise.schema import SLIP
 from slipwise.sources.csv import load_csv_exports, read_csv
 
@@ -80,3 +81,23 @@ def test_missing_export_fails_naming_it(spark, scratch):
     _write_exports(spark, scratch, names=("client", "ticket", "bet"))
     with pytest.raises(FileNotFoundError, match="ticket_bet.csv"):
         load_csv_exports(spark, scratch)
+
+
+def test_large_slip_export_is_read_by_several_tasks(spark, scratch):
+    _write_exports(spark, scratch, names=("client", "bet", "ticket_bet"))
+    rows = "".join(f"{i},1.00\n" for i in range(50_000))
+    _write(f"{scratch}/ticket.csv", ",".join(f.name for f in SLIP.fields[:2]) + ",dat_created,dat_updated,cod_ticket_type,cod_ticket_status,idt_client,num_final_odd\n" + rows.replace("\n", ",,,1,2,1,2.00\n"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        slip = load_csv_exports(spark, scratch).slip
+        assert slip.rdd.getNumPartitions() > 2 and slip.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_exports_become_the_published_report(spark, scratch):
+    _write_exports(spark, scratch)
+    job.run(spark, scratch, f"{scratch}/out", "{}", "report.txt", fmt="csv", exact=False)
+    with open(f"{scratch}/out/report.txt", encoding="utf-8") as fh:
+        assert fh.read().splitlines() == EDGE_REPORT_DOUBLE

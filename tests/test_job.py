@@ -3,6 +3,7 @@ import os
 import pytest
 
 from builders import EDGE_CLIENTS, EDGE_REPORT_EXACT, EDGE_SLIPS, bettors, legs, slips, wagers
+from slipwise import runs
 from slipwise.operators.selection import NoTransactionsError
 from slipwise.plans.job import InvalidParametersError, run
 
@@ -100,3 +101,18 @@ def test_strict_mode_refuses_unsafe_text(spark, scratch):
     with pytest.raises(UnsafeExportError, match="nam_client"):
         run(spark, folder, f"{scratch}/strict", "{}", strict=True)
     assert not os.path.exists(f"{scratch}/strict")
+
+
+def test_report_queries_publish_what_they_return(spark, exports_dir, scratch):
+    out = f"{scratch}/out"
+    os.makedirs(out)
+    with open(f"{out}/other.txt", "w") as fh:
+        fh.write("untouched\n")
+    rows = runs.full_report(spark, exports_dir, out, "full.txt").orderBy("idt_client", "line_no").collect()
+    assert _read(f"{out}/full.txt") == [r["line"] for r in rows] == EDGE_REPORT_EXACT
+    rows = runs.investigation_report(spark, exports_dir, "010", out, "one.txt").collect()
+    assert _read(f"{out}/one.txt") == EDGE_REPORT_EXACT[12:16] and len(rows) == 4
+    with pytest.raises(NoTransactionsError, match="'3'"):
+        runs.investigation_report(spark, exports_dir, "3", out, "one.txt")
+    assert _read(f"{out}/one.txt") == EDGE_REPORT_EXACT[12:16] and _read(f"{out}/other.txt") == ["untouched"]
+    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["full.txt", "one.txt", "other.txt"]

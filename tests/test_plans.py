@@ -48,9 +48,9 @@ def test_skew_join_spreads_a_hot_key_and_equals_the_plain_join(spark):
     small = spark.range(100, 140).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w")).union(
         spark.createDataFrame([(5, 50)], "k long, w long")
     )
-    assert hot_keys(big, "k", 0.05) == [5]
+    assert hot_keys(big, "k", 20) == {5: 7}
     for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = skew_join(big, small, "k", how, hot_share=0.05, buckets=8)
+        salted = skew_join(big, small, "k", how, partitions=20)
         assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, big.join(small, "k", how).collect()))
     # With shuffles kept as planned (no broadcast, no coalescing), the hot key
     # reaches several join tasks instead of one.
@@ -59,7 +59,7 @@ def test_skew_join_spreads_a_hot_key_and_equals_the_plain_join(spark):
     for k, v in conf.items():
         spark.conf.set(k, v)
     try:
-        spread = skew_join(big, small, "k", "inner", hot=[5], buckets=8).where("k = 5")
+        spread = skew_join(big, small, "k", "inner", hot={5: 8}).where("k = 5")
         tasks = spread.select(F.spark_partition_id().alias("p")).distinct().count()
         plain = big.join(small, "k").where("k = 5").select(F.spark_partition_id().alias("p")).distinct().count()
     finally:

@@ -106,7 +106,7 @@ def test_investigation_equals_full_report_restricted(edge):
 def test_investigation_of_inactive_client_fails_naming_it(edge, text):
     from slipwise.operators.selection import NoTransactionsError
 
-    with pytest.raises(NoTransactionsError, match=f"clientIdt={text}$"):
+    with pytest.raises(NoTransactionsError, match=f"'{text}'"):
         R.investigation_report(*edge, text)
 
 

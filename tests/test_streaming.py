@@ -68,19 +68,11 @@ def test_quarantine_stream_exactly_once(spark, scratch):
     assert got == _rows(slip_quarantine(b, slips(spark, SLIPS)))
 
 
-def test_bucketed_table_updates_only_touched_buckets(spark, scratch):
-    from slipwise.streaming.metrics import BucketedTable
-
-    table = BucketedTable(spark, f"{scratch}/t", key="idt_client", buckets=4)
-    first = spark.createDataFrame([(i, i * 10) for i in range(1, 41)], "idt_client long, v long")
-    table.merge(first, 0)
-    changed = spark.createDataFrame([(3, 999), (77, 7)], "idt_client long, v long")
-    table.merge(changed, 1)
-    table.merge(changed, 1)  # a replayed batch rewrites the same version
-    got = {r["idt_client"]: r["v"] for r in table.read().collect()}
-    expected = {i: i * 10 for i in range(1, 41)}
-    expected.update({3: 999, 77: 7})
-    assert got == expected
-    touched = {int(r[0]) for r in changed.select(table.bucket_of(changed["idt_client"])).collect()}
-    assert set(b for b, v in table.load_manifest(1).items() if v == 1) == touched
-    assert {r["idt_client"]: r["v"] for r in table.read(0).collect()} == {i: i * 10 for i in range(1, 41)}
+def test_only_slips_without_a_client_give_an_empty_report(spark, scratch):
+    b = bettors(spark, CLIENTS)
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    _land(spark, source, [(7, 5.00, 1, 2, None, 2.00)], 0)
+    start_full_report(read_slip_stream(spark, f"{source}/*", 1), b, f"{scratch}/t", f"{scratch}/c", out, "report.txt").awaitTermination()
+    with open(f"{out}/report.txt", encoding="utf-8") as fh:
+        assert fh.read() == ""
+    assert metrics_table_view(spark, f"{scratch}/t", b).count() == 0
