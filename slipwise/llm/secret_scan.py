@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipwise.llm.text import chunks, id_and_text
+from slipwise.llm.text import chunks, id_and_text, release_memory
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -163,5 +163,6 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[sec
                 texts.append(text)
             columns = [pa.array(texts, batch.schema.field(at).type) if i == at else c for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+        release_memory()
 
     return docs.mapInArrow(redact, docs.schema)

@@ -7,6 +7,7 @@ the bytes of many texts at once.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import itertools
 from collections.abc import Iterable, Iterator
@@ -30,6 +31,14 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, so that a waiting worker holds little."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # part of glibc only
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and texts of the next documents, about ``limit`` bytes at a time.
 
@@ -48,9 +57,11 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             ids.append(doc_id)
             texts.append(value)
             size += len(value)
-        pa.default_memory_pool().release_unused()
+        release_memory()
     if texts:
         yield ids, texts
+        ids, texts = [], []
+    release_memory()
 
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
@@ -111,6 +122,8 @@ def keep_first(memory: dict, most: int = 250_000) -> None:
     first = list(itertools.islice(memory.items(), most))
     memory.clear()
     memory.update(first)
+    first.clear()
+    release_memory()
 
 
 def joined(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
