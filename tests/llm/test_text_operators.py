@@ -44,9 +44,9 @@ def tokenizers():
     return os.environ["TOKENIZER_DIR"]
 
 
-def test_near_duplicates_equal_brute_force(docs, empty):
+def brute_force_components(rows):
     sets = {}
-    for key, text, *_ in ROWS:
+    for key, text, *_ in rows:
         found = (text or "").lower().split()
         sets[key] = {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
     root = {key: key for key in sets}
@@ -58,6 +58,11 @@ def test_near_duplicates_equal_brute_force(docs, empty):
                 both = len(sets[a] & sets[b])
                 if sets[a] and 100 * both >= 75 * len(sets[a] | sets[b]) and root[b] < root[a]:
                     root[a], changed = root[b], True
+    return root, sets
+
+
+def test_near_duplicates_equal_brute_force(docs, empty):
+    root, sets = brute_force_components(ROWS)
     for most in (8_000_000, 1500):  # the second deals the cluster into blocks
         found = near_duplicates.near_duplicates(docs, most=most).collect()
         assert {r["doc_id"]: r["component_id"] for r in found} == root
@@ -65,6 +70,15 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_short_near_copies_link_within_one_task(spark):
+    rows = []
+    for length in range(5, 14):  # one word more: similarities from 1/2 over exactly 3/4 to 9/10
+        words = [f"w{length}x{i}" for i in range(length + 1)]
+        rows += [(10 * length, " ".join(words[:-1])), (10 * length + 1, " ".join(words))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == brute_force_components(rows)[0]
+
+
 def test_packing_fills_sequences_without_gaps(docs, empty, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, capacity=512).collect()
