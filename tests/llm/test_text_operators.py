@@ -79,6 +79,13 @@ def test_short_near_copies_link_within_one_task(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == brute_force_components(rows)[0]
 
 
+def test_copies_in_descending_id_order_keep_their_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(key, " ".join(words)) for key in (13, 12, 11)] + [(key, " ".join([*words, "more"])) for key in (22, 21)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys((11, 12, 13, 21, 22), 11)
+
+
 def test_packing_fills_sequences_without_gaps(docs, empty, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, capacity=512).collect()
