@@ -28,7 +28,6 @@ ASSIGN = re.compile(
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 TOKEN = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(rb"[0-9]")
 SENSITIVE = re.compile(rb"key|auth|bearer|credential|private|secret|token|passw|passwd|pwd|signature", re.IGNORECASE)
 
 # Words that identifiers in source code and configuration files are made of.
@@ -81,7 +80,7 @@ def find_spans(text: bytes, novelty: Novelty, per_byte: float, reach: int) -> li
     known = [(start, end) for start, _, end, _ in found]
     for m in TOKEN.finditer(text):
         start, end = m.span()
-        if not DIGIT.search(m[0]) or not SENSITIVE.search(text, max(0, start - reach), start):
+        if not SENSITIVE.search(text, max(0, start - reach), start):
             continue
         if any(a < end and start < b for a, b in known):
             continue
@@ -113,9 +112,9 @@ def scan_secrets(
 
     A span has its kind, its start and exclusive end in code points, and for the
     kind ``novel`` the compressed bytes it adds.  Tokens of 16 or more characters
-    with a digit and a sensitive word at most ``reach`` characters before them are
-    candidates; those that add ``per_byte`` bytes or more for each of their own
-    are reported unless they overlap a known format.  Null and empty texts have no
+    with a sensitive word at most ``reach`` characters before them are candidates;
+    those that add ``per_byte`` bytes or more for each of their own are reported
+    unless they overlap a known format.  Null and empty texts have no
     spans; repeated rows and null ids each keep their own row.
     """
 

@@ -165,6 +165,15 @@ def test_secrets_are_found_and_masked(spark):
     assert key not in masked[0]["text"] and masked[1]["text"] is None
 
 
+def test_secrets_of_letters_alone_are_found():
+    for key in (b"qzvkwxjhpfgybtmd", b"QzVkwXjHpFgyBtMdRcLs"):  # made up for the test
+        text = b"log in with auth bearer " + key + b" and wait"
+        spans = secret_scan.find_spans(text, secret_scan.Novelty(), 0.7, 48)
+        assert [text[start:end] for _, start, end, _ in spans] == [key]
+    text = b"the key is read by authorizationRequestRepository and nothing else"
+    assert secret_scan.find_spans(text, secret_scan.Novelty(), 0.7, 48) == []
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     text = "card 4041894974608795 ip 42.144.35.254 on 2024-02-29, not 2001-02-30 or 4041894974608796"  # made up for the test
     rows = pseudonyms.pseudonymise(spark.createDataFrame([(1, text), (2, text), (3, None)], "doc_id long, text string"), "k").orderBy("doc_id").collect()
