@@ -10,9 +10,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from slipwise.llm import (
+    clustering,
     fingerprints,
+    infilling,
     language_model,
     licences,
     near_duplicates,
@@ -21,6 +24,7 @@ from slipwise.llm import (
     pieces,
     pseudonyms,
     quality,
+    repeats,
     secret_scan,
 )
 
@@ -98,3 +102,33 @@ def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
     key = os.environ.get("PSEUDONYM_KEY", "not secret")
     found = pseudonyms.pseudonymise(_read(spark, folder, "documents"), key)
     return found.select("doc_id", "text", F.size("found").cast("long").alias("n_found"), F.array_distinct("found.kind").alias("kinds"))
+
+
+def cut_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, lengths and checksums of all documents' fill-in-the-middle texts, and of the texts restored from them."""
+    made = infilling.fill_in_middle(_read(spark, folder, "documents"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster of 40, with its distance and the clusters' inertia."""
+    assigned, clusters = clustering.cluster_vectors(_read(spark, folder, "embeddings"))
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, how many an earlier document has in the same passage, and a checksum of the rest."""
+    cleaned = repeats.remove_repeats(_read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("repeats").alias("n_passages"))

@@ -42,8 +42,8 @@ def release_memory() -> None:
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and texts of the next documents, about ``limit`` bytes at a time.
 
-    The first column holds ids and the second texts.  A longer text comes alone
-    and whole.
+    The first column holds ids, or structs of an id and more, and the second texts.
+    A longer text comes alone and whole.
     """
     ids: list = []
     texts: list[bytes] = []
@@ -65,8 +65,9 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
 
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
-# A random number for each byte value, the same for a letter in either case.
-_BYTE = np.random.default_rng(256).integers(0, 2**63, 256, dtype=np.uint64)
+# A random number for each byte value; in the second table the same for a letter in either case.
+_EXACT = np.random.default_rng(256).integers(0, 2**63, 256, dtype=np.uint64)
+_BYTE = _EXACT.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 
@@ -93,14 +94,14 @@ def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, start, end, np.diff(np.searchsorted(start, first))
 
 
-def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, the same for equal words.
+def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word, the same for equal words; ``exact`` tells A-Z from a-z.
 
     All words are hashed at once as polynomials over their bytes, without a step
     of Python for each.
     """
     power, inverse = _powers(1 << len(data).bit_length())
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[: len(data)], dtype=np.uint64)])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_EXACT if exact else _BYTE)[data] * power[: len(data)], dtype=np.uint64)])
     hashed = (total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64)
     hashed ^= hashed >> np.uint64(29)
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
@@ -108,10 +109,10 @@ def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return hashed
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of these texts, in order, and each text's number of words."""
     data, start, end, counts = find_words(texts)
-    return hash_words(data, start, end), counts
+    return hash_words(data, start, end, exact), counts
 
 
 def keep_first(memory: dict, most: int = 250_000) -> None:
