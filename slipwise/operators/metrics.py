@@ -28,8 +28,8 @@ from slipwise.schema import MULTIPLE, SIMPLE
 LEVELS = (("simple", SIMPLE), ("multiple", MULTIPLE), ("all", None))
 
 
-def slip_aggregates(slip: DataFrame, clients: int | DataFrame | None = None) -> DataFrame:
-    """Raw aggregates per client id: ``{level}_{part}`` for every level and part.
+def slip_aggregates(slip: DataFrame, clients: int | DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Raw aggregates per client id, and ``by``: ``{level}_{part}`` for every level and part.
 
     Levels are ``simple``, ``multiple`` and ``all`` (every slip row, including
     null or unknown types); parts are listed in :data:`RAW_PARTS`.
@@ -39,7 +39,7 @@ def slip_aggregates(slip: DataFrame, clients: int | DataFrame | None = None) ->
     aggs = []
     for level, code in LEVELS:
         aggs += raw_level_aggregates(level, None if code is None else ticket_type == code)
-    return slips.groupBy(CLIENT).agg(*aggs)
+    return slips.groupBy(CLIENT, *by).agg(*aggs)
 
 
 def client_raw_measures(bettor: DataFrame, slip: DataFrame, clients: int | DataFrame | None = None) -> DataFrame:
@@ -47,9 +47,10 @@ def client_raw_measures(bettor: DataFrame, slip: DataFrame, clients: int | DataF
     return report_columns(restrict(bettor, clients)).join(slip_aggregates(slip, clients), CLIENT, "inner")
 
 
-def metrics_from_raw(raw: DataFrame, exact: bool = True) -> DataFrame:
-    """Typed report figures from identity + raw aggregates (one row per client)."""
+def metrics_from_raw(raw: DataFrame, exact: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed report figures from identity + raw aggregates (one row per client); ``keep`` passes columns on."""
     return raw.select(
+        *keep,
         CLIENT,
         "nam_client",
         "num_document",

@@ -57,12 +57,11 @@ def unknown_codes(slip: DataFrame) -> DataFrame:
 def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows, with row count and count of distinct versions.
 
-    Rows are first reduced to distinct versions with their multiplicity (a
-    shuffle on all columns, which spreads a hot key over many versions), then
-    grouped by key on the much smaller set of versions.
+    Only ids are counted over all rows.  Rows of the few repeated ones are reduced to
+    distinct versions, which spreads a hot key, and then grouped by key.
     """
-    columns = df.columns
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key)
+    versions = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy(key).agg(
         F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("version_count")
     )

@@ -130,13 +130,6 @@ def require_activity(bettor: DataFrame, slip: DataFrame, client_id: int, client_
 
 REPORT_COLUMNS_SQL = "SELECT DISTINCT idt_client, nam_client, num_document FROM bettor"
 
-CLIENT_TICKETS_SQL = """
-WITH people AS (FROM bettor SELECT DISTINCT idt_client, nam_client, num_document)
-FROM slip INNER JOIN people USING (idt_client)
-SELECT idt_client, nam_client, num_document, idt_ticket, num_amount, cod_ticket_type, cod_ticket_status, num_final_odd
-"""
-
-FILTER_CLIENT_SQL = "SELECT * FROM (" + CLIENT_TICKETS_SQL + ") WHERE idt_client = 5"
 FILTER_TICKET_TYPE_SQL = "SELECT * FROM slip WHERE cod_ticket_type = 1"
 FILTER_TICKET_STATUS_SQL = "SELECT * FROM slip WHERE cod_ticket_status = 2"
 

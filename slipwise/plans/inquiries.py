@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from slipwise.operators.selection import CLIENT
 from slipwise.operators.skew import skew_join
 from slipwise.plans.report import report_for_clients
+from slipwise.sources.storage import checkpoint_dir
 
 ID_KEY = "investigationClientIdt"
 
@@ -152,16 +153,11 @@ def batch_investigation_reports(
     inquiries (mode ``error``) are written with their idt_inquiry and error to
     ``errors_uri`` when given.
     """
-    resolved = resolve_requests(bettor, slip, inquiry)
+    checkpoint_dir(inquiry.sparkSession)
+    resolved = resolve_requests(bettor, slip, inquiry).checkpoint()
     if errors_uri is not None:
         failures = resolved.where(F.col("mode") == "error").select("idt_inquiry", "des_parameters", "error")
         failures.write.mode("overwrite").parquet(errors_uri)
     wanted = resolved.where(F.col("mode") == "client").select("idt_inquiry", CLIENT)
     blocks = report_for_clients(bettor, slip, wanted.select(CLIENT).distinct())
     return skew_join(wanted, blocks, CLIENT, "inner").select("idt_inquiry", CLIENT, "line_no", "line")
-
-
-def inquiry_errors(bettor: DataFrame, slip: DataFrame, inquiry: DataFrame) -> DataFrame:
-    """Failed inquiries with their error, the record a batch run keeps."""
-    resolved = resolve_requests(bettor, slip, inquiry)
-    return resolved.where(F.col("mode") == "error").select("idt_inquiry", "des_parameters", "error")

@@ -47,10 +47,11 @@ def _type_line(metrics: DataFrame, code: int, prefix: str, exact: bool):
     )
 
 
-def render_records(metrics: DataFrame, exact: bool = True) -> DataFrame:
-    """(idt_client, header, simple, multiple, summary) from typed client metrics."""
+def render_records(metrics: DataFrame, exact: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(idt_client, header, simple, multiple, summary) from typed client metrics; ``keep`` passes columns on."""
     m = metrics
     return m.select(
+        *keep,
         CLIENT,
         header_line(m[CLIENT], m["nam_client"], m["num_document"], m["ticket_count"]).alias("header"),
         _type_line(m, SIMPLE, "simple_", exact).alias("simple"),
@@ -65,12 +66,12 @@ def records(bettor: DataFrame, slip: DataFrame, clients: int | DataFrame | None
     return render_records(client_metrics(bettor, slip, clients, exact), exact)
 
 
-def blocks_to_lines(records_df: DataFrame) -> DataFrame:
-    """Stacks each client's four records into rows (idt_client, line_no, line)."""
+def blocks_to_lines(records_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stacks each client's four records into rows (idt_client, line_no, line), after the columns ``keep``."""
     stacked = records_df.select(
-        CLIENT, F.posexplode(F.array("header", "simple", "multiple", "summary")).alias("pos", "line")
+        *keep, CLIENT, F.posexplode(F.array("header", "simple", "multiple", "summary")).alias("pos", "line")
     )
-    return stacked.select(CLIENT, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return stacked.select(*keep, CLIENT, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def header_record(bettor: DataFrame, slip: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def parse_client_id(text: str) -> int:
     body = text[1:] if text[:1] in "+-" else text
     if not body or not body.isascii() or not body.isdigit():
         raise ValueError(f"invalid client id {text!r}")
-    value = int(text)
+    digits = body.lstrip("0") or "0"  # Python converts no text of more than a few thousand digits
+    value = int(text[: -len(body)] + digits) if len(digits) < 20 else 2**63
     if not -(2**63) <= value < 2**63:
         raise ValueError(f"invalid client id {text!r}: out of 64-bit range")
     return value

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipwise.operators import accounts as _accounts
+from slipwise.operators import behaviour as _behaviour
 from slipwise.operators import legs as _legs
 from slipwise.operators import metrics as _metrics
+from slipwise.operators import periods as _periods
 from slipwise.operators import quality as _quality
 from slipwise.operators import selection as _selection
+from slipwise.plans import filings as _filings
 from slipwise.plans import inquiries as _inquiries
 from slipwise.plans import report as _report
 from slipwise.sinks import text as _sinks
@@ -305,6 +309,48 @@ def top_bets_by_legs(spark: SparkSession, root: str) -> DataFrame:
     return _legs.top_bets_by_legs(slip_leg, wager)
 
 
+# --- periods and filings ----------------------------------------------------------
+
+
+def monthly_filings(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Publishes each month's original and amended report as files in ``output_dir``
+    (a fresh scratch folder by default) and returns their lines."""
+    slip_export = read_table(spark, root, "slip_export")
+    lines = _filings.monthly_filings(*_clients_and_slips(spark, root), slip_export)
+    return _filings.publish_filings(lines, output_dir or _storage.scratch_dir(spark, "filings"))
+
+
+def client_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _periods.client_activity_by_month(*_clients_and_slips(spark, root))
+
+
+def late_slips(spark: SparkSession, root: str) -> DataFrame:
+    return _periods.late_slips(read_table(spark, root, "slip"), read_table(spark, root, "slip_export"))
+
+
+def daily_liability(spark: SparkSession, root: str) -> DataFrame:
+    return _periods.daily_liability(read_table(spark, root, "slip"))
+
+
+# --- behaviour --------------------------------------------------------------------
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return _accounts.linked_accounts(*_clients_and_slips(spark, root))
+
+
+def shared_combinations(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.shared_combinations(read_table(spark, root, "slip"), read_table(spark, root, "slip_leg"))
+
+
+def stake_jumps(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.stake_jumps(read_table(spark, root, "slip"))
+
+
+def betting_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.betting_sessions(read_table(spark, root, "slip"))
+
+
 # --- inquiries --------------------------------------------------------------------
 
 

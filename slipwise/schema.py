@@ -68,6 +68,13 @@ INQUIRY = T.StructType(
     ]
 )
 
+SLIP_EXPORT = T.StructType(
+    [
+        T.StructField("idt_ticket", T.LongType()),
+        T.StructField("dat_exported", T.TimestampNTZType()),
+    ]
+)
+
 # Storage name -> declared schema.
 SCHEMAS = {
     "bettor": BETTOR,
@@ -75,6 +82,7 @@ SCHEMAS = {
     "slip_leg": SLIP_LEG,
     "wager": WAGER,
     "inquiry": INQUIRY,
+    "slip_export": SLIP_EXPORT,
 }
 
 # Storage name -> source name in the operator's database (and CSV file stem).

@@ -15,6 +15,8 @@ target: a rerun overwrites what a stopped run left and removes it when done.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from slipwise.sources.storage import (
     join_uri,
     list_files,
     replace_file,
+    scratch_dir,
 )
 
 log = logging.getLogger(__name__)
@@ -124,6 +127,45 @@ def publish(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str,
     return publish_rows(lines, output_dir, file_name, order)[1]
 
 
+def publish_each(
+    lines: DataFrame,
+    output_dir: str,
+    by: tuple[str, ...],
+    file_name: Callable[..., str],
+    order: tuple[str, ...] = REPORT_ORDER,
+    at_once: int = 8,
+) -> DataFrame:
+    """Publishes one ordered file for each value of ``by``; returns all lines as written.
+
+    ``file_name`` makes the name from these values.  All files are staged, several at a
+    time, before the first one is moved onto its name.  If any cannot be staged,
+    none is replaced and what was staged is removed.
+    """
+    spark = lines.sparkSession
+    table = scratch_dir(spark, "lines")
+    lines.write.partitionBy(*by).parquet(table)
+    written = spark.read.schema(lines.schema).parquet(table)
+    files = {file_name(*row): row for row in written.select(*by).distinct().collect()}
+
+    def stage_one(name: str) -> None:
+        own = written
+        for column, value in zip(by, files[name], strict=True):
+            own = own.where(F.col(column) == F.lit(value))
+        stage(own, output_dir, name, order)
+
+    try:
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(stage_one, files))
+    except BaseException:
+        for name in files:
+            delete_path(spark, staging_folder(output_dir, name))
+        raise
+    for name in files:
+        promote(spark, output_dir, name)
+    log.info("published %d files in %s", len(files), output_dir)
+    return written.select(lines.columns)
+
+
 def read_lines(spark: SparkSession, uri: str, name: str = "position") -> DataFrame:
     """Reads a text file back as (position, line), positions 1-based in file order.
 

@@ -110,12 +110,14 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     pass through this process.
     """
     if file_system(spark, target).getUri().getScheme() == "file":
-        # Hadoop's own rename deletes a local target first.  The checksum follows its file.
+        # Hadoop's own rename deletes a local target first.  The target's checksum file, which
+        # Hadoop wrote beside it, goes before the target changes: without one the file is read
+        # unchecked, but with another file's it could not be read at all.
         old, new = (hadoop_path(spark, uri).toUri().getPath() for uri in (source, target))
-        os.replace(old, new)
-        checksum = os.path.join(os.path.dirname(old), f".{os.path.basename(old)}.crc")
+        checksum = os.path.join(os.path.dirname(new), f".{os.path.basename(new)}.crc")
         if os.path.exists(checksum):
-            os.replace(checksum, os.path.join(os.path.dirname(new), f".{os.path.basename(new)}.crc"))
+            os.remove(checksum)
+        os.replace(old, new)
         return
     jvm = spark._jvm
     conf = hadoop_conf(spark)

@@ -27,6 +27,7 @@ class Exports:
     wager: DataFrame | None = None
     slip_leg: DataFrame | None = None
     inquiry: DataFrame | None = None
+    slip_export: DataFrame | None = None
 
     def by_storage_name(self) -> dict[str, DataFrame]:
         return {name: df for name, df in vars(self).items() if df is not None}

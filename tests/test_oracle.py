@@ -8,10 +8,10 @@ import pytest
 
 from slipwise import runs
 from slipwise.functions import measures, text
-from slipwise.operators import legs, metrics, quality, selection
+from slipwise.operators import accounts, behaviour, legs, metrics, periods, quality, selection
 from slipwise.plans import report
 
-TABLES = ("bettor", "slip", "slip_leg", "wager", "inquiry")
+TABLES = ("bettor", "slip", "slip_leg", "wager", "inquiry", "slip_export")
 
 PAIRS = {
     "full_report": (runs.full_report, report.FULL_REPORT_SQL),
@@ -32,7 +32,9 @@ PAIRS = {
     "report_grand_total": (runs.report_grand_total, metrics.REPORT_GRAND_TOTAL_SQL),
     "measure_arithmetic": (runs.measure_arithmetic, measures.MEASURE_ARITHMETIC_SQL),
     "measure_text": (runs.measure_text, text.MEASURE_TEXT_SQL),
-    "client_tickets": (runs.client_tickets, selection.CLIENT_TICKETS_SQL),
+    "filter_ticket_type": (runs.filter_ticket_type, selection.FILTER_TICKET_TYPE_SQL),
+    "filter_ticket_status": (runs.filter_ticket_status, selection.FILTER_TICKET_STATUS_SQL),
+    "investigation_metrics": (runs.investigation_metrics, f"SELECT * FROM ({metrics.CLIENT_METRICS_SQL}) WHERE idt_client = 5"),
     "active_clients": (runs.active_clients, selection.ACTIVE_CLIENTS_SQL),
     "report_columns": (runs.report_columns, selection.REPORT_COLUMNS_SQL),
     "orphan_slips": (runs.orphan_slips, quality.ORPHAN_SLIPS_SQL),
@@ -48,6 +50,13 @@ PAIRS = {
     "orphan_legs": (runs.orphan_legs, legs.ORPHAN_LEGS_SQL),
     "bet_leg_counts": (runs.bet_leg_counts, legs.BET_LEG_COUNTS_SQL),
     "top_bets_by_legs": (runs.top_bets_by_legs, legs.TOP_BETS_BY_LEGS_SQL),
+    "linked_accounts": (runs.linked_accounts, accounts.LINKED_ACCOUNTS_SQL),
+    "client_activity_by_month": (runs.client_activity_by_month, periods.CLIENT_ACTIVITY_BY_MONTH_SQL),
+    "late_slips": (runs.late_slips, periods.LATE_SLIPS_SQL),
+    "daily_liability": (runs.daily_liability, periods.DAILY_LIABILITY_SQL),
+    "betting_sessions": (runs.betting_sessions, behaviour.BETTING_SESSIONS_SQL),
+    "stake_jumps": (runs.stake_jumps, behaviour.STAKE_JUMPS_SQL),
+    "shared_combinations": (runs.shared_combinations, behaviour.SHARED_COMBINATIONS_SQL),
 }
 
 
