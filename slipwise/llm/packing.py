@@ -18,44 +18,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwise.llm.text import chunks, id_and_text, keep_first
+from slipwise.llm.text import chunks, find_words, hash_words, id_and_text
 from slipwise.sources.storage import checkpoint_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class TokenIds(dict):
-    """Token ids of text between ASCII white space, as little-endian 32-bit integers.
+class TokenIds:
+    """Token ids of the words between white space, for one tokenizer.
 
-    The tokenizer never joins text across white space, so equal stretches always
-    have equal ids and are encoded once.  It ignores case, so A-Z are lowered first.
-    The memory starts afresh when it is full.
+    The tokenizer never joins text across white space and ignores case, so each word
+    is encoded once and its ids remembered under its 64-bit hash.  Hashes lie in
+    sorted runs, each at least twice as long as the next.  A word takes some
+    40 bytes, and the memory starts afresh after ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 1_500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.separator = self.encode_part(b"\0")[-1]
         self.most = most
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        parts = [text.lower().split() for text in texts]
-        wanted = set().union(*parts)
-        if len(self) + len(wanted) > self.most:
-            self.clear()
-        self.learn({part for part in wanted if part not in self})
-        return [b"".join(map(self.__getitem__, own)) for own in parts]
-
-    def learn(self, new: set[bytes]) -> None:
-        # A full stop or comma after a letter is always a token of its own.
-        stems = {part: part[:-1] for part in new if part[-1:] in b".," and part[-2:-1].isalpha()}
-        plain = [part for part in {b".", b",", *new, *stems.values()} if part not in stems and part not in self]
-        encoded = self.tokenizer.encode_batch_fast([part.decode("utf-8", "replace") for part in plain], add_special_tokens=False)
-        self.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(plain, encoded, strict=True))
-        for part, stem in stems.items():
-            self[part] = self[stem] + self[part[-1:]]
+        self.forget()
+
+    def forget(self) -> None:
+        self.runs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # hashes, where ids start, how many
+        self.ids = np.zeros(1 << 16, "<u4")
+        self.used = 0
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each text's ids."""
+        data, start, end, words = find_words(texts)
+        hashes, first, place = np.unique(hash_words(data, start, end), return_index=True, return_inverse=True)
+        if sum(len(run[0]) for run in self.runs) + len(hashes) > self.most:
+            self.forget()
+        at, count = self.find(hashes)
+        new = np.flatnonzero(count < 0)
+        if len(new):
+            raw = data.tobytes()
+            parts = [raw[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
+            at[new], count[new] = self.add(hashes[new], parts)
+        size = count[place]
+        total = np.concatenate([[0], np.cumsum(size)])
+        found = self.ids[np.repeat(at[place] - total[:-1], size) + np.arange(total[-1])]
+        return np.split(found, total[np.cumsum(words)[:-1]])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start and how many there are, -1 if it is new."""
+        at, count = np.zeros(len(hashes), np.int64), np.full(len(hashes), -1)
+        for known, starts, counts in self.runs:
+            open_ = np.flatnonzero(count < 0)
+            near = np.minimum(np.searchsorted(known, hashes[open_]), len(known) - 1)
+            same = known[near] == hashes[open_]
+            at[open_[same]], count[open_[same]] = starts[near[same]], counts[near[same]]
+        return at, count
+
+    def add(self, hashes: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [ids for i in range(0, len(parts), 500) for ids in self.encode_parts(parts[i : i + 500])]
+        count = np.array([len(ids) for ids in encoded])
+        at = self.used + np.cumsum(count) - count
+        self.used += int(count.sum())
+        if self.used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids) // 2, self.used - len(self.ids)), "<u4")])
+        self.ids[at[0] : self.used] = np.concatenate(encoded)
+        self.runs.append((hashes, at, count.astype(np.int32)))
+        while len(self.runs) > 1 and 2 * len(self.runs[-1][0]) > len(self.runs[-2][0]):
+            merged = [np.concatenate(columns) for columns in zip(self.runs.pop(), self.runs.pop(), strict=True)]
+            order = np.argsort(merged[0], kind="stable")
+            self.runs.append(tuple(column[order] for column in merged))
+        return at, count
+
+    def encode_parts(self, parts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each part; all are encoded in one text with a NUL between them, which costs half as much."""
+        ids = self.encode_part(b" \0 ".join(parts))
+        ends = np.flatnonzero(ids == self.separator)
+        if len(ends) != len(parts) - 1:  # some part holds a NUL itself
+            return [self.encode_part(part) for part in parts]
+        return [ids[a:b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], strict=True)]
+
+    def encode_part(self, text: bytes) -> np.ndarray:
+        encoded = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(encoded[0].ids, "<u4")
 
 
 _loaded: dict[str, TokenIds] = {}
@@ -77,13 +121,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         for ids, texts in chunks(batches):
             rows = []
             for doc_id, tokens in zip(ids, known.encode(texts), strict=True):
-                tokens += end
+                tokens = tokens.tobytes() + end
                 for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
                     part = tokens[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
-        keep_first(known)
 
     return id_and_text(docs, id_column, text_column).mapInArrow(cut, PIECE_SCHEMA)
 

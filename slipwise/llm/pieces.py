@@ -10,6 +10,7 @@ vocabulary's own merging gives.
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterator
@@ -63,13 +64,30 @@ class Pieces(dict):
     def merge(self, text: bytes) -> list[bytes]:
         """Merges neighbours, best rank first and leftmost among equals."""
         parts = [c.encode() for c in text.decode("utf-8", "replace")]
-        while len(parts) > 1:
-            best = min(((*self.rank.get(a + b, (np.inf, 0))[:1], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))))
-            if best[0] == np.inf:
-                break
-            i = best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        count = len(parts)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        waiting: list[tuple[float, int, bytes]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < count:
+                joined = parts[left] + parts[after[left]]
+                if joined in self.rank:
+                    heapq.heappush(waiting, (self.rank[joined][0], left, joined))
+
+        for left in range(count - 1):
+            offer(left)
+        while waiting:
+            _, left, joined = heapq.heappop(waiting)
+            right = after[left]
+            if not parts[left] or right == count or parts[left] + parts[right] != joined:
+                continue  # one of the two has been merged since
+            parts[left], parts[right] = joined, b""
+            after[left] = after[right]
+            if after[right] < count:
+                before[after[right]] = left
+            offer(before[left])
+            offer(left)
+        return [part for part in parts if part]
 
     def neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging would leave each pair of pieces side by side."""

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -103,12 +104,38 @@ def test_packing_fills_sequences_without_gaps(docs, empty, tokenizers):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_pieces_of_documents_have_the_tokenizers_ids(spark, tokenizers):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    own = Tokenizer.from_file(path)
+    odd = ["", "A b\0c \0", "É é e\u0301 \u0301x", "<|endoftext|> x<|startoftext|>y", "don't 1234 &&& a\x0bb\x1cc\u2028d\u00a0e", "ab, " * 5000]
+    texts = {i: text or "" for i, text, *_ in ROWS} | dict(enumerate(odd, 1000))
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
+    found = collections.defaultdict(list)
+    for r in packing.pack_documents(table, path, capacity=512).collect():
+        found[r["doc_id"]].append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
+    for i, text in texts.items():
+        ids = np.array([*own.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        cut = [ids[at : at + 512] for at in range(0, len(ids), 512)]
+        assert sorted(found[i]) == [(n, 512 * n, len(part), zlib.crc32(part.tobytes())) for n, part in enumerate(cut)]
+
+
+def test_a_full_token_memory_starts_afresh(tokenizers):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    small, large = packing.TokenIds(path, most=500), packing.TokenIds(path)
+    for _, text, *_ in ROWS:
+        text = (text or "").encode()
+        assert small.encode([text])[0].tolist() == large.encode([text, b""])[0].tolist()
+
+
 def test_pieces_equal_the_vocabularys_own_encoder(tokenizers):
     import sentencepiece
 
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     own, known = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Pieces(path)
     texts = [text or "" for _, text, *_ in ROWS] + ["  a", "a  b ", "a\n\tb", "😀 é　x", " " * 7 + "x" + " " * 20]
+    texts += [" " * n for n in range(40)] + ["a" + " " * 100_000 + "b", "x" * 3000]
     for text, ids in zip(texts, known.encode([text.encode() for text in texts]), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == own.encode(text)
         assert known.decode(ids) == text.encode()
