@@ -4,7 +4,7 @@ Three formats are matched directly: assignments to password-like names, access
 key ids and long hexadecimal strings.  Every other long token that stands near
 a sensitive word is a candidate.  Its *novelty* is the number of bytes it adds
 when zstandard compresses it after its surroundings, primed with a dictionary
-of common identifiers.  Names, paths and repeated values compress well; random
+of common identifiers and parts of long words.  Names, paths and repeated values compress well; random
 keys do not, and are reported as kind ``novel``.
 """
 
@@ -50,14 +50,38 @@ IDENTIFIERS = (
     "web while window worker write xml yaml"
 )
 
+# Parts that long words of English, German, French and Spanish prose are made of.
+WORD_PARTS = (
+    "abteilung administr ambassador anthropo approximat archaeolog arbeit architectur associat astronom atmospher "
+    "ausbildung bearbeitung bedeutung begrenzung behandlung beziehung bundes character characteris chemical "
+    "circumstan classific collaborat commission communicat communications company comprehens congratul consequen "
+    "conservat considera constituc constitution construct contemporar continent contra convenient correspond "
+    "counter cultural decentral democrat demonstrat determination development dimension disadvantage disciplin "
+    "discriminat distribut economic electromagnetic electronic embarrass encyclop engineering entertainment "
+    "enthusias entwicklung environment established european exception experiment extraordinar fundamental "
+    "geograph generation geschwindigkeit gesellschaft gouvernement governmental heit hyper identific illustration "
+    "immediate implement importance impossible incontestable indepen industrial information infrastructure "
+    "institution instrument intellectual inter international interpret introduc investigat keit knowledge "
+    "kommunikation landschaft leadership legislation lichkeit lichen maintenance making management manufactur "
+    "mathematic measurement mente metropolitan minister multi municipal national natural necessar negotiat "
+    "neighbourhoods notwendig occasional operation opportunit organis organizat parliament participat particular "
+    "performance permanent personal pharmaceutic philosoph photograph political population possibilit practical "
+    "preparation present president production professionnel programme pronunciation proportion psycholog public "
+    "qualific question recognition recommendation reconstruct regierung relationship religious representa "
+    "republic requirement responsabilidades responsibilities revolution satisfaction schaftlich scientific "
+    "significant simultaneous social specific standing statistic straightforward structur successful sympath "
+    "technic tele territor theoretic through together tradition transform transport understanding unfortunate "
+    "universit unter veranstaltung verantwort versicherung verwaltung western wissenschaft without world zusammen"
+)
+
 SPAN = "array<struct<kind:string,start:long,end:long,novelty:double>>"
 
 
 class Novelty:
     """Bytes that a string adds to the compressed text around it."""
 
-    def __init__(self, identifiers: str = IDENTIFIERS, around: int = 1024):
-        primed = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    def __init__(self, known: str = f"{WORD_PARTS} {IDENTIFIERS}", around: int = 1024):
+        primed = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(
             level=9, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False
         )

@@ -1,8 +1,10 @@
 """Text operators against brute force, exact round trips and held-out data, on made-up rows."""
 
 import collections
+import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -175,6 +177,24 @@ def test_language_model_base_score_and_gain(docs):
     assert sum(r["score"] for r in kept) > 1.2 * sum(r["base_score"] for r in kept)
 
 
+def test_language_scores_do_not_depend_on_layout_and_the_base_is_right(docs, empty):
+    apart = F.col("doc_id") % 7 == 0
+    for common in (400_000, 50):
+        one, other = (
+            {r["doc_id"]: r for r in language_model.score_texts(d, apart, common_words=common).collect()}
+            for d in (docs.coalesce(1), docs.repartition(7, F.col("doc_id") * 31))
+        )
+        assert all(math.isclose(one[i]["score"], other[i]["score"], rel_tol=1e-4) for i in one)
+    tokens = {i: [*re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None] for i, text, *_ in ROWS}
+    seen = collections.Counter(t for i, own in tokens.items() if i % 7 for t in own)
+    total = sum(seen.values())
+    for i, own in tokens.items():
+        base = sum(math.log10((seen[t] + 0.1) / (total + 0.1 * (len(seen) + 1))) for t in own)
+        assert abs(one[i]["base_score"] - base) < 1e-6
+        assert (one[i]["n_known"], one[i]["train_tokens"]) == (sum(seen[t] > 0 for t in own), total)
+    assert language_model.score_texts(empty, apart).count() == 0
+
+
 def test_quality_keeps_good_text(spark):
     rows = [(i, " ".join(random.choices(WORDS, k=80))) for i in range(300)] + [(i, " ".join(f"{w.upper()}!!" for w in random.choices(WORDS, k=80))) for i in range(300, 400)]
     labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 400, 2)], "doc_id long, quality int")
@@ -215,3 +235,33 @@ def test_licences(spark):
     lines = ["abc\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "A driving license is required.", None, ""]
     found = licences.find_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(0, 1, "MIT"), (1, 0, "Apache-2.0")}
+
+
+@pytest.mark.parametrize(
+    "word", "telecommunications responsibilities internationalization recommendations-list administrativamente gouvernementales".split()
+)
+def test_ordinary_long_words_are_no_secrets(word):
+    text = f"We were told that the key {word} were discussed at length during the meeting.".encode()
+    assert secret_scan.find_spans(text, secret_scan.Novelty(), 0.7, 48) == []
+
+
+def plain_base_spans(text):
+    """The three formats by themselves, in code points."""
+    kinds = {
+        "assign": (r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16),
+        "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    found = [(m.start(), n, m.end(), kind) for n, (kind, (p, group, least)) in enumerate(kinds.items()) for m in re.finditer(p, text) if len(m[group]) >= least]
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_known_formats_equal_a_plain_search(spark, empty):
+    rng = random.Random(9)  # credentials are made up from these parts
+    parts = ["password", "Token", "API_key", "apikey", '"', "'", " ", ":", "=", "abcd", "0123456789abcdef", "AKIA", "QWERTY12", "é", "\n", "."]
+    texts = dict(enumerate("".join(rng.choices(parts, k=40)) for _ in range(400)))
+    table = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], DOCS)
+    for row in secret_scan.scan_secrets(table).collect():
+        spans = [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["kind"] != "novel"]
+        assert spans == plain_base_spans(texts[row["doc_id"]])
+    assert secret_scan.scan_secrets(empty).count() == 0
