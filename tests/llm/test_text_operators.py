@@ -231,10 +231,35 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert moved.distinct().count() == 10_000
 
 
+DECLARED = {
+    "abc\nReleased under the MIT License.": (1, "MIT"),
+    "Licensed under the Apache License, Version 2.0.": (0, "Apache-2.0"),
+    "Copyright 2020 Example Ltd. This file is licensed under the Apache License, Version 2.0; see the file for more.": (0, "Apache-2.0"),
+    "This library is licensed under the GNU Lesser General Public License, version 2.1.": (0, "LGPL-2.1"),
+    "Licensed under the GNU General Public License, version 2.": (0, "GPL-2.0"),
+    "This work is licensed under the GNU General Public License, version 3.": (0, "GPL-3.0"),
+    "The server is released under the GNU Affero General Public License, version 3.": (0, "AGPL-3.0"),
+    "x\ny\nThis package is distributed under the terms of the Mozilla Public License 2.0.": (2, "MPL-2.0"),
+    "The code is released under the ISC License.": (0, "ISC"),
+    "Licensed under CC BY-NC 4.0.": (0, "CC-BY-NC-4.0"),
+    "Photos are licensed under CC BY-SA 4.0.": (0, "CC-BY-SA-4.0"),
+    "It is released under the BSD 2-Clause License.": (0, "BSD-2-Clause"),
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge": (0, "MIT"),
+    "We discussed the Apache License at lunch.": None,
+    "A driving license is required.": None,
+    "The MIT professor released a paper under the bridge.": None,
+    "GNU is an animal of the general public zoo.": None,
+    "": None,
+}
+
+
 def test_licences(spark):
-    lines = ["abc\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "A driving license is required.", None, ""]
-    found = licences.find_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(0, 1, "MIT"), (1, 0, "Apache-2.0")}
+    rows = [(i, text, "x") for i, text in enumerate([*DECLARED, None])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, family string")
+    found = licences.find_licences(table).collect()
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(i, *d) for i, d in enumerate(DECLARED.values()) if d}
+    assert all(0.6 <= r["probability"] <= 1 for r in found)
+    assert licences.find_licences(table.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize(
