@@ -164,7 +164,8 @@ class Classifier:
         others = spark.createDataFrame([(UNKNOWN, text) for text in OTHERS for _ in range(4)], "family string, text string")
         # The corpus gives the different lines with the smallest hashes, whatever its layout.
         lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).select("text", F.xxhash64("text").alias("drawn"))
-        drawn = lines.distinct().orderBy("drawn", "text").limit(sample_rows)
+        smallest = lines.select("drawn").distinct().orderBy("drawn").limit(sample_rows)
+        drawn = lines.join(F.broadcast(smallest), "drawn").dropDuplicates(["drawn"])
         plain = drawn.where(~F.arrays_overlap(pairs(F.col("text")), _list(self.features))).select(F.lit(UNKNOWN).alias("family"), "text")
         rows = taught.unionByName(others).unionByName(plain)
         label = F.array_position(_list(self.families), F.col("family")) - 1
