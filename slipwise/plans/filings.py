@@ -7,7 +7,7 @@ original report has gone out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipwise.functions.measures import merge_raw_parts
@@ -21,11 +21,15 @@ FILING_VERSIONS = ("original", "amended")
 DAYS_OPEN = 5  # whole days of the next month before a month's report goes out
 
 
+def closing_time(month: Column) -> Column:
+    """When the original report of a month, given by its first day, has gone out."""
+    return F.date_add(F.add_months(month, 1), DAYS_OPEN).cast("timestamp_ntz")
+
+
 def with_month(slip: DataFrame, slip_export: DataFrame) -> DataFrame:
     """Slip rows with their ``month`` and whether they are ``late``; without an export time they are not."""
     month = F.trunc("dat_created", "month")
-    closed = F.date_add(F.add_months(month, 1), DAYS_OPEN).cast("timestamp_ntz")
-    late = F.coalesce(F.col("dat_exported") >= closed, F.lit(False))
+    late = F.coalesce(F.col("dat_exported") >= closing_time(month), F.lit(False))
     return slip.join(slip_export, "idt_ticket", "left").withColumn("month", month).withColumn("late", late)
 
 

@@ -18,6 +18,7 @@ from slipwise.operators import metrics as _metrics
 from slipwise.operators import periods as _periods
 from slipwise.operators import quality as _quality
 from slipwise.operators import selection as _selection
+from slipwise.plans import evidence as _evidence
 from slipwise.plans import filings as _filings
 from slipwise.plans import inquiries as _inquiries
 from slipwise.plans import report as _report
@@ -367,6 +368,15 @@ def batch_investigation_reports(spark: SparkSession, root: str, errors_uri: str
     return _inquiries.batch_investigation_reports(t.bettor, t.slip, t.inquiry, errors_uri)
 
 
+def investigation_evidence(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the slips and bets of every client under inquiry, each client's apart, below
+    ``output_dir`` (a fresh scratch folder by default) and returns them."""
+    t = load_tables(spark, root, names=("bettor", "slip", "slip_leg", "wager", "inquiry"))
+    output_dir = output_dir or _storage.scratch_dir(spark, "evidence")
+    _evidence.write_evidence(_evidence.investigation_evidence(t.bettor, t.slip, t.slip_leg, t.wager, t.inquiry), output_dir)
+    return _evidence.read_evidence(spark, output_dir)
+
+
 def report_job(spark: SparkSession, root: str, parameters: str = "{}", output_dir: str | None = None) -> DataFrame:
     """Runs the whole job (full report by default) and returns its report rows."""
     from slipwise.plans.job import run
