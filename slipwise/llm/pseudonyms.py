@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, in Spark SQL functions only.
 
-Card numbers, phone numbers, IP addresses, dates and e-mail addresses are found
-and validated.  A keyed Feistel permutation then maps each value to another of
+Card, phone, social security and bank account (IBAN) numbers, IP addresses, dates and
+e-mail addresses are found and validated.  A keyed Feistel permutation then maps each value to another of
 the same format.  Equal values get equal pseudonyms in every document, different
 values stay different, and without the key nothing leads back.
 """
@@ -15,14 +15,18 @@ ROUNDS = 6
 FOUND = "array<struct<kind:string,value:string,pseudonym:string>>"
 FIRST_DAY = "1900-01-01"
 YEARS, DAYS = 200, 365  # dates are permuted among this many days from FIRST_DAY on
+LATE_DAYS = 221  # days after the twelfth of their month, in a year
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}"
 IP = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
+SOCIAL = r"\d{3}-\d{2}-\d{4}"
+# After the first four, every group holds a digit, so that a word in capitals is not taken for one.
+IBAN = r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]*\d)[A-Z0-9]{1,3})?"
 # A number is only looked at where no letter, digit or decimal point touches it.
-FIND = rf"{EMAIL}|(?<![\w.+-])(?=[\d(+])(?:{PHONE}|{DATE}|{IP}|{CARD})(?![\w-]|\.\d)"
+FIND = rf"{EMAIL}|(?<![\w.+-])(?:{IBAN}|(?=[\d(+])(?:{PHONE}|{DATE}|{SOCIAL}|{IP}|{CARD}))(?![\w-]|\.\d)"
 
 
 def _let(value: Column, then) -> Column:
@@ -31,7 +35,7 @@ def _let(value: Column, then) -> Column:
 
 
 def _permute_digits(digits: Column, key: str, kind: str) -> Column:
-    """Another string of as many digits, up to 18."""
+    """Another string of as many digits, up to 36."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
 
@@ -106,6 +110,42 @@ def _ip(value: Column, key: str) -> Column:
     )
 
 
+def _social(value: Column, key: str) -> Column:
+    """Another number that could have been issued: no area 000, 666 or from 900 on, no part all zeros."""
+    part = F.transform(F.split(value, "-"), lambda p: p.cast("long"))
+    area = _let(part, lambda p: (p[0] - F.when(p[0] > 666, 2).otherwise(1)) * 99 + p[1] - 1)
+    state = F.struct(area.alias("a"), (F.substring(value, 8, 4).cast("long") - 1).alias("b"))
+
+    def write(pair: Column) -> Column:
+        area = F.floor(pair["a"] / 99) + 1
+        numbers = (area + F.when(area >= 666, 1).otherwise(0), 3), (pair["a"] % 99 + 1, 2), (pair["b"] + 1, 4)
+        return F.concat_ws("-", *[F.lpad(n.cast("string"), size, "0") for n, size in numbers])
+
+    return _let(_rounds(state, F.lit(898 * 99).cast("long"), F.lit(9999).cast("long"), key, "social"), write)
+
+
+def _rest_of_97(text: Column) -> Column:
+    """Remainder by 97 of the number that a bank account's letters (A is 10) and digits spell."""
+
+    def add(rest: Column, sign: Column) -> Column:
+        value = F.conv(sign, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def _plain_iban(value: Column) -> Column:
+    return F.regexp_replace(value, " ", "")
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country and all letters stay; the account's digits are permuted and the check digits computed anew."""
+    account = F.substring(value, F.lit(5), F.length(value))
+    moved = _let(account, lambda a: _fill(a, _permute_digits(F.regexp_replace(a, r"\D", ""), key, "iban")))
+    country = F.substring(value, 1, 2)
+    return _let(moved, lambda a: F.concat(country, F.lpad((98 - _rest_of_97(F.concat(_plain_iban(a), country, F.lit("00")))).cast("string"), 2, "0"), a))
+
+
 def _day(value: Column) -> Column:
     """Days since FIRST_DAY, or null for what is no date in range."""
     iso = F.when(value.rlike(r"^\d{4}-"), value).otherwise(F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
@@ -113,6 +153,32 @@ def _day(value: Column) -> Column:
     return F.when(days.between(0, YEARS * DAYS - 1), days)
 
 
+def _late_day(value: Column) -> Column:
+    """The number, among days after the twelfth since FIRST_DAY, of a date that only makes sense with its month first."""
+    iso = F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 1, 2), F.substring(value, 4, 2))
+
+    def count(day: Column) -> Column:
+        return F.datediff(day, F.lit(FIRST_DAY).cast("date")) - 12 * ((F.year(day) - int(FIRST_DAY[:4])) * 12 + F.month(day))
+
+    number = F.when(value.rlike(r"^\d\d[./]"), _let(iso.try_cast("date"), lambda d: F.when(F.day(d) > 12, count(d)))).cast("long")
+    return _let(number, lambda n: F.when(n.between(0, YEARS * LATE_DAYS - 1), n))
+
+
+def _month_first_date(value: Column, key: str) -> Column:
+    first = F.lit(FIRST_DAY).cast("date")
+    state = _let(_late_day(value), lambda d: F.struct(F.floor(d / LATE_DAYS).alias("a"), (d % LATE_DAYS).alias("b")))
+    moved = _rounds(state, F.lit(YEARS).cast("long"), F.lit(LATE_DAYS).cast("long"), key, "late date")
+
+    def find(number: Column) -> Column:
+        near = F.floor(number * 12 / LATE_DAYS).cast("int")
+        months = F.filter(F.sequence(near - 4, near + 4), lambda m: F.datediff(F.add_months(first, m), first) - 12 * m <= number)
+        return _let(F.array_max(months), lambda m: F.date_add(first, (number + 12 * (m + 1)).cast("int")))
+
+    day = _let(_let(moved, lambda p: p["a"] * LATE_DAYS + p["b"]), find)
+    sign = F.substring(value, 3, 1)
+    return _let(day, lambda d: F.concat(F.date_format(d, "MM"), sign, F.date_format(d, "dd"), sign, F.date_format(d, "yyyy")))
+
+
 def _date(value: Column, key: str) -> Column:
     state = _let(_day(value), lambda d: F.struct(F.floor(d / DAYS).alias("a"), (d % DAYS).alias("b")))
     moved = _rounds(state, F.lit(YEARS).cast("long"), F.lit(DAYS).cast("long"), key, "date")
@@ -129,13 +195,15 @@ def _email(value: Column, key: str) -> Column:
 
 
 def classify(value: Column) -> Column:
-    """email, ip, date, card or phone; null for a value that fails its check."""
+    """The kind of a value (email, ip, date, late_date, social, phone, iban or card); null if it fails its check."""
     digits = F.regexp_replace(value, r"\D", "")
     octets = F.forall(F.split(value, r"\."), lambda p: p.cast("int") <= 255)
     return (
         F.when(value.contains("@"), "email")
         .when(value.rlike(f"^(?:{IP})$"), F.when(octets, "ip"))
-        .when(value.rlike(f"^(?:{DATE})$"), F.when(_day(value).isNotNull(), "date"))
+        .when(value.rlike(f"^(?:{DATE})$"), F.when(_day(value).isNotNull(), "date").when(_late_day(value).isNotNull(), "late_date"))
+        .when(value.rlike(f"^{SOCIAL}$"), F.when(~value.rlike("^(000|666|9)|-00-|-0000$"), "social"))
+        .when(value.rlike("^[A-Z]"), F.when(_rest_of_97(_plain_iban(F.concat(F.substring(value, F.lit(5), F.length(value)), F.substring(value, 1, 4)))) == 1, "iban"))
         .when(value.rlike(f"^(?:{PHONE})$"), "phone")
         .when(_luhn(digits, False) % 10 == 0, "card")
     )
@@ -146,14 +214,18 @@ def pseudonymise(docs: DataFrame, key: str, id_column: str = "doc_id", text_colu
 
     Returns doc_id, text and found, an array of (kind, value, pseudonym) in the
     order of the text.  Values that fail validation (a card number's check digit,
-    an address above 255, the 31st of February) stay as they are.  A null text
-    stays null and has nothing found.
+    an address above 255, the 31st of February) stay as they are.  Dates with dots or
+    slashes are read day first; kind ``late_date`` marks those that only make sense month
+    first.  A null text stays null and has nothing found; repeated rows each give a row.
     """
     text = F.col("text")
 
     def replace(value: Column) -> Column:
         def by_kind(kind: Column) -> Column:
-            makers = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _card}
+            makers = {
+                "email": _email, "ip": _ip, "date": _date, "late_date": _month_first_date,
+                "phone": _phone, "social": _social, "iban": _iban, "card": _card,
+            }
             new = F.lit(None).cast("string")
             for name, make in makers.items():
                 new = F.when(kind == name, make(value, key)).otherwise(new)

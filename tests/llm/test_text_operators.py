@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -231,6 +232,39 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert moved.distinct().count() == 10_000
 
 
+def rest_by_97(account):
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def test_pseudonyms_of_accounts_social_numbers_and_month_first_dates(spark):
+    # Made up for the test: published example accounts, numbers never issued to anyone, and near misses.
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606"]
+    left = ["DE88370400440532013000", "666-12-3456", "123-00-4567", "13/25/1990", "02/30/2001"]
+    text = f"Pay {accounts[0]} NOW or {accounts[1]}, {accounts[2]}. 219-09-9999 on 12/25/1990; not {', '.join(left)}"
+    table = spark.createDataFrame([(1, text, "x"), (2, text, None)], "doc_id long, text string, found string")
+    first, second = pseudonyms.pseudonymise(table, "k").orderBy("doc_id").collect()
+    assert first["text"] == second["text"]
+    assert [(f["kind"], f["value"]) for f in first["found"]] == [*(("iban", a) for a in accounts), ("social", "219-09-9999"), ("late_date", "12/25/1990")]
+    assert all(value in first["text"] for value in left)
+    for found in first["found"]:
+        old, new = found["value"], found["pseudonym"]
+        assert old != new and old not in first["text"] and new in first["text"]
+        assert ["0" if c.isdigit() else c for c in old] == ["0" if c.isdigit() else c for c in new]
+        assert found["kind"] != "iban" or rest_by_97(new.replace(" ", "")) == 1
+
+
+def test_late_dates_and_social_numbers_are_permuted(spark):
+    day = F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int"))
+    dates = spark.range(3000).where(F.day(day) > 12).select(F.date_format(day, "MM/dd/yyyy").alias("old"))
+    moved = [r[0] for r in dates.select(pseudonyms._month_first_date(F.col("old"), "k")).collect()]
+    assert len(set(moved)) == len(moved) > 1000
+    assert all(int(m[3:5]) > 12 and datetime.strptime(m, "%m/%d/%Y") for m in moved)
+    number = F.concat_ws("-", F.lpad((F.col("id") % 665 + 1).cast("string"), 3, "0"), F.lit("07"), F.lpad((F.col("id") + 1).cast("string"), 4, "0"))
+    numbers = [r[0] for r in spark.range(5000).select(pseudonyms._social(number, "k")).collect()]
+    assert len(set(numbers)) == 5000
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in numbers)
+
+
 DECLARED = {
     "abc\nReleased under the MIT License.": (1, "MIT"),
     "Licensed under the Apache License, Version 2.0.": (0, "Apache-2.0"),
