@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipwise.llm.text import chunks, find_words, hash_words, id_and_text, joined
+from slipwise.llm.text import chunks, find_words, hash_words, id_and_text, semi_join
 from slipwise.sources.storage import checkpoint_dir
 
 BUCKETS = 1 << 16
@@ -155,4 +155,4 @@ def resample(
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that :func:`resample` leaves out."""
     dropped = resample(docs, labels, **options).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct().checkpoint()
-    return docs.join(joined(dropped), "doc_id", "left_anti").select(docs.columns)
+    return semi_join(docs, dropped, "left_anti")
