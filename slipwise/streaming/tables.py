@@ -1,8 +1,8 @@
 """Tables that a stream keeps current, with a folder for each micro-batch.
 
-A batch writes one row for each group that it touches, and that row holds the
-group's whole content, so a reader takes the last row of each group.  Only complete
-folders are read.  A batch that is repeated after a failure replaces its own folder
+Either a batch adds rows, or it writes one row for each group that it touches, which
+holds the group's whole content, so that a reader takes the last row of each group.
+Only complete folders are read.  A batch that is repeated after a failure replaces its own folder
 and changes no other, so restarts neither lose nor repeat anything.
 """
 
@@ -41,16 +41,12 @@ def write_groups(rows: DataFrame, keys: tuple[str, ...], table_uri: str, batch_i
     rows.groupBy(*keys).agg(items).write.mode("overwrite").parquet(batch_uri(table_uri, batch_id))
 
 
-def read_groups(spark: SparkSession, table_uri: str, keys: str, items: str, following: str | None = None) -> DataFrame:
+def read_groups(spark: SparkSession, table_uri: str, keys: str, items: str) -> DataFrame:
     """Current rows: of each group, those of the last batch that wrote it.
 
-    ``keys`` and ``items`` list columns with their types.  With ``following``, each row
-    also gets that column's value in the group's next row, null in its last.
+    ``keys`` and ``items`` list columns with their types.
     """
     names = [part.split()[0] for part in keys.split(", ")]
     batches = read_batches(spark, table_uri, f"{keys}, items array<struct<{items}>>")
     groups = batches.groupBy(*names).agg(F.max_by("items", BATCH).alias("items"))
-    if following is None:
-        return groups.select(*names, F.inline("items"))
-    rows = groups.select(*names, "items", F.posexplode("items").alias("place", "item"))
-    return rows.select(*names, "item.*", F.get("items", F.col("place") + 1)[following].alias("following"))
+    return groups.select(*names, F.inline("items"))

@@ -66,7 +66,9 @@ def test_history_from_repeated_and_late_changes(spark, scratch):
     for number, rows in enumerate(arrivals):
         spark.createDataFrame(rows, CHANGE).coalesce(1).write.parquet(f"{scratch}/changes/{number}")
         stream = read_change_stream(spark, f"{scratch}/changes/*", 1)
-        start_slip_history(stream, f"{scratch}/table", f"{scratch}/progress").awaitTermination()
+        query = start_slip_history(stream, f"{scratch}/table", f"{scratch}/progress")
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators  # nothing is held in memory from batch to batch
     history = read_history(spark, f"{scratch}/table")
     found = {(r["idt_ticket"], r["valid_from"]): (r["cod_ticket_status"], r["valid_to"]) for r in history.collect()}
     at = [T0 + timedelta(hours=h) for h in range(10)]
