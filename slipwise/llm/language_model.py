@@ -2,14 +2,16 @@
 
 Each context is a restaurant that seats the words following it.  All contexts
 share a parent restaurant, whose customers are their tables, and the parent
-falls back on a spelling model that gives any string a probability.  A context
-is the kind of the last short word before a token.  Short words are common, and
+falls back on a spelling model that gives any string a probability.  A token's
+context is the word before it.  Rare words, and the start of a text, share
+restaurants: one for each kind of the last short word.  Short words are common, and
 those that often follow each other, as within one language, form a kind.
 
-Words are counted once in a shuffle by word.  Seats are then sampled for each
-word by itself, given the restaurants' totals, over several Gibbs sweeps whose
-predictive probabilities are averaged.  The most common words are broadcast to
-score texts directly; tokens of all others are joined with the model.
+Every pair of context and word is counted in a shuffle.  A rare word's pairs are kept
+together, so that its seats in all restaurants are sampled by itself, given the
+restaurants' totals; for common words these totals are broadcast and each pair stands
+alone.  Probabilities are averaged over several Gibbs sweeps.  The most common pairs are
+broadcast to score texts directly; all other tokens are joined with the model.
 """
 
 from __future__ import annotations
@@ -19,21 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipwise.llm.text import chunks, find_words, hash_words, id_and_text
-from slipwise.sources.storage import checkpoint_dir
+from slipwise.sources.storage import checkpoint_dir, scratch_dir
 
-CONTEXTS = 8
+KINDS = 8
 SHORT = 3  # letters of a word that is a context
-END = np.uint64(0)  # the token that closes each text
+END = np.uint64(1)  # the token that closes each text
 END_SPELLING = -3.0  # log10 of the spelling model's probability of the end
 STRENGTH = 1.0
 FEW = 32
 NEAR, FAR = 1 << 11, 1 << 14  # slots for contexts of two and of four letters
 SHORT_WORDS = 512
-_COUNTS = [f"c{i}" for i in range(CONTEXTS)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -48,7 +50,7 @@ class Text:
         total = far.sum(axis=1, keepdims=True) + 2
         self.far = (far / total).reshape(-1).astype(np.float32)
         self.rest = (2 / total).reshape(-1).astype(np.float32)
-        self.classes = group_short_words(pairs.reshape(SHORT_WORDS, SHORT_WORDS), CONTEXTS - 1) + 1
+        self.classes = group_short_words(pairs.reshape(SHORT_WORDS, SHORT_WORDS), KINDS - 1) + 1
 
     def spell(self, data: np.ndarray) -> np.ndarray:
         """log10 probability of each letter after up to four others of its word."""
@@ -99,7 +101,7 @@ def short_words(hashed: np.ndarray) -> np.ndarray:
 
 
 class Tokens:
-    """Tokens of some texts in order, the end of each included: word hash, context and spelling."""
+    """Tokens of some texts in order, the end of each included: word hash, kind of what precedes and spelling."""
 
     def __init__(self, texts: list[bytes], known: Text):
         data, start, end, counts = find_words(texts)
@@ -119,7 +121,26 @@ class Tokens:
         seen = np.maximum.accumulate(np.where(short, np.arange(total), -1))
         before = np.concatenate([[-1], seen[:-1]])
         inside = before >= (last - self.counts + 1)[self.owner]
-        self.context = np.where(inside, known.classes[short_words(self.word[before])], 0)
+        self.kind = np.where(inside, known.classes[short_words(self.word[before])], 0)
+
+    def place(self, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's number among the common words or -1, its context, and its key in the model.
+
+        A common word has an even key for each context, any other word its odd hash.
+        """
+        at = find(common, self.word)
+        before = np.concatenate([[-1], at[:-1]])
+        before[np.cumsum(self.counts) - self.counts] = -1
+        context = np.where(before >= 0, before + KINDS, self.kind)
+        return at, context, np.where(at >= 0, (at * (KINDS + len(common)) + context) * 2, self.word.view(np.int64))
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of values in an ascending array, -1 for those that it lacks."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[at] == values, at, -1)
 
 
 def read_text(docs: DataFrame) -> Text:
@@ -150,17 +171,20 @@ def first_counts(texts: list[bytes]) -> np.ndarray:
     return np.concatenate([np.bincount(x, minlength=n) for x, n in ((near, NEAR << 8), (far, FAR << 8), (pairs, SHORT_WORDS**2))])
 
 
-def _word_counts(docs: DataFrame, known: Text) -> DataFrame:
-    """Each word's spelling probability and its count in every context."""
+def _count(docs: DataFrame, known: Text, common: Broadcast | None = None) -> DataFrame:
+    """How often each word occurs or, given the common words, how often in each context; with its spelling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each word and about a million rows gathered in a task."""
+        """One row for each pair and about a million tokens of a task."""
         parts: list[tuple[np.ndarray, ...]] = []
         for _, texts in chunks(batches):
             tokens = Tokens(texts, known)
-            words, first, place = np.unique(tokens.word, return_index=True, return_inverse=True)
-            counts = np.bincount(place * CONTEXTS + tokens.context, minlength=len(words) * CONTEXTS).reshape(-1, CONTEXTS)
-            parts.append((words, tokens.spelling[first].round(3).astype(np.float32), counts.astype(np.int32)))
+            key, context, spelling = tokens.word.view(np.int64), np.zeros(len(tokens.word), np.int32), tokens.spelling
+            if common is not None:
+                at, context, key = tokens.place(common.value)
+                # A common word's key tells its context, and its spelling is known.
+                context, spelling = np.where(at < 0, context, 0), np.where(at < 0, spelling, 0.0)
+            parts.append((key, context.astype(np.int32), spelling.round(3).astype(np.float32)))
             if sum(len(part[0]) for part in parts) > 1_000_000:
                 yield merge(parts)
                 parts = []
@@ -168,16 +192,32 @@ def _word_counts(docs: DataFrame, known: Text) -> DataFrame:
             yield merge(parts)
 
     def merge(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        words, spelling, counts = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(words, kind="stable")
-        words, spelling = words[order], spelling[order]
-        first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-        counts = np.add.reduceat(counts[order], first, axis=0, dtype=np.int64)
-        columns = [pa.array(words[first].view(np.int64)), pa.array(spelling[first]), *map(pa.array, counts.T)]
-        return pa.RecordBatch.from_arrays(columns, ["word", "spelling", *_COUNTS])
+        key, context, spelling = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(key) if common is None else np.lexsort((context, key))
+        key, context = key[order], context[order]
+        first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (context[1:] != context[:-1])]))
+        columns = [key[first], context[first], spelling[order[first]], np.diff(first, append=len(key))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "context", "spelling", "n"])
+
+    return docs.mapInArrow(count, "key long, context int, spelling float, n long")
 
-    schema = "word long, spelling float, " + ", ".join(f"{c} long" for c in _COUNTS)
-    return docs.mapInArrow(count, schema).groupBy("word").agg(F.max("spelling").alias("spelling"), *(F.sum(c).alias(c) for c in _COUNTS))
+
+def _count_pairs(docs: DataFrame, known: Text, common: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """Keys of common words with their counts, and all other words with their counts in each context."""
+    pairs = _count(docs, known, common).groupBy("key", "context").agg(F.max("spelling").alias("spelling"), F.sum("n").alias("n"))
+    pairs = _keep(pairs, "word-pairs")
+    odd = F.col("key") % 2 != 0
+    seats = F.collect_list(F.struct("context", "n"))
+    rare = pairs.where(odd).groupBy("key").agg(F.sum("n").alias("times"), F.max("spelling").alias("spelling"), seats.alias("seats"))
+    rare = rare.select("key", "times", "spelling", F.col("seats.context").alias("contexts"), F.col("seats.n").alias("counts"))
+    return pairs.where(~odd).select("key", F.col("n").alias("times")), _keep(rare, "rare-words")
+
+
+def _keep(rows: DataFrame, name: str) -> DataFrame:
+    """The rows computed once; files with columns take a fraction of a checkpoint's space."""
+    table = scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 @functools.lru_cache(maxsize=4)
@@ -234,64 +274,129 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seeds: np.
 
 
 class Restaurants:
-    """Totals that every word's seating depends on: customers and tables, by context and for the parent."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, words: int, discount: float):
-        self.customers, self.tables, self.words, self.discount = customers, tables, words, discount
-
-    def predict(self, words: np.ndarray, counts: np.ndarray, spelling: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probability of each word in each context, averaged over sweeps after the first; its tables last."""
-        letters = 10.0 ** spelling.astype(np.float64)
-        d, shape = self.discount, counts.shape
-        parent = (counts.sum(axis=1) + letters) / (self.customers.sum() + 1.0)
-        opening = STRENGTH + d * self.tables
-        likely = np.zeros(shape)
-        own = words.astype(np.int64).view(np.uint64)
-        seeds = (own[:, None] + np.arange(1, CONTEXTS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)).reshape(-1)
+    """Totals that every word's seating depends on: customers and tables by context, and those of the parent."""
+
+    def __init__(self, words: np.ndarray, spelling: np.ndarray):
+        """``words`` are the common ones, ascending."""
+        self.words, self.letters = words, _letters(spelling)
+        self.contexts = KINDS + len(words)
+        self.discount, self.above = 0.5, 0
+        self.customers = self.tables = np.zeros(self.contexts)
+        self.common = np.ones(len(words))
+
+    def update(self, totals: np.ndarray, sweep: int) -> None:
+        """Takes over what :meth:`count` found in all rows."""
+        c = self.contexts
+        self.customers, self.tables, guests, (above, ones, twos) = np.split(totals, [c, 2 * c, 2 * c + len(self.words)])
+        self.discount = min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
+        self.above = above + len(self.words) if sweep == 0 else self.above
+        self.common, tables = self.parent(guests.astype(np.int64), self.letters, self.words, 2 * sweep)
+        self.above = above + tables.sum()
+
+    def parent(self, guests: np.ndarray, letters: np.ndarray, seeds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of words in the parent restaurant, and their tables there."""
+        opening = (STRENGTH + self.discount * self.above) * letters
+        tables = seat(guests, opening, self.discount, seeds, step)
+        return (guests - self.discount * tables + opening) / (STRENGTH + self.tables.sum()), tables
+
+    def opening(self) -> np.ndarray:
+        """log10 of what each context leaves to the parent."""
+        return np.log10((STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers))
+
+    def unseen(self) -> float:
+        """log10 of what the parent leaves to the spelling of new words."""
+        return float(np.log10((STRENGTH + self.discount * self.above) / (STRENGTH + self.tables.sum())))
+
+    def count(self, rows: Rows, sweeps: int) -> np.ndarray:
+        """What these rows add to all totals after some sweeps; before the first, each pair has one table."""
+        _, _, tables, above = self.predict(rows, sweeps)
+        shared = rows.at >= 0
+        return np.concatenate([
+            np.bincount(rows.context, rows.counts, self.contexts),
+            np.bincount(rows.context, tables, self.contexts),
+            np.bincount(rows.at[shared], np.bincount(rows.owner, tables, len(rows.at))[shared], len(self.words)),
+            [above[~shared].sum(), (rows.counts == 1).sum(), (rows.counts == 2).sum()],
+        ])
+
+    def predict(self, rows: Rows, sweeps: int) -> tuple[np.ndarray, ...]:
+        """Probability of each pair and of each row's word in the parent, averaged over sweeps; last tables of both."""
+        d, owner, shared = self.discount, rows.owner, rows.at >= 0
+        opening = STRENGTH + d * self.tables[rows.context]
+        tables, above = np.minimum(rows.counts, 1), np.ones(len(rows.at), np.int64)
+        likely, general = np.zeros(len(owner)), np.zeros(len(rows.at))
+        parent = np.zeros(len(rows.at))
+        parent[shared] = self.common[rows.at[shared]]
         for sweep in range(sweeps):
-            tables = seat(counts.reshape(-1), (opening * parent[:, None]).reshape(-1), d, seeds, 2 * sweep).reshape(shape)
-            guests = tables.sum(axis=1)
-            above = seat(guests, (STRENGTH + d * self.words) * letters, d, own, 2 * sweep)
-            parent = (guests - d * above + (STRENGTH + d * self.words) * letters) / (STRENGTH + self.tables.sum())
-            if sweep or sweeps == 1:
-                likely += (counts - d * tables + opening * parent[:, None]) / (STRENGTH + self.customers)
-        return likely / max(1, sweeps - 1), tables, above
-
-    def unseen(self) -> np.ndarray:
-        """log10 of what remains, in each context, for the spelling of a new word."""
-        share = (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
-        return np.log10(share * (STRENGTH + self.discount * self.words) / (STRENGTH + self.tables.sum()))
-
-
-def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their counts by context and their spelling."""
-    counts = np.stack([batch.column(2 + i).to_numpy() for i in range(CONTEXTS)], axis=1)
-    return batch.column(0).to_numpy(), counts, batch.column(1).to_numpy()
-
-
-def _restaurants(counts: DataFrame, rounds: int) -> Restaurants:
-    """Totals agreed between the words of all tasks, after ``rounds`` passes of sampling."""
-    once = sum(F.count_if(F.col(c) == 1) for c in _COUNTS)
-    twice = sum(F.count_if(F.col(c) == 2) for c in _COUNTS)
-    start = counts.agg(F.count(F.lit(1)), once, twice, *(F.sum(c) for c in _COUNTS), *(F.count_if(F.col(c) > 0) for c in _COUNTS)).first()
-    words, ones, twos = start[:3]
-    customers, tables = (np.array([x or 0 for x in part], float) for part in (start[3 : 3 + CONTEXTS], start[3 + CONTEXTS :]))
-    totals = Restaurants(customers, tables, words, min(0.95, max(0.05, ones / max(1, ones + 2 * twos))))
-    for _ in range(rounds):
-        held = totals
-
-        def sample(batches: Iterator[pa.RecordBatch], held: Restaurants = held) -> Iterator[pa.RecordBatch]:
+            guests = np.bincount(owner, tables, len(rows.at)).astype(np.int64)
+            parent[~shared], above[~shared] = self.parent(guests[~shared], rows.letters[~shared], rows.seeds[~shared], 2 * sweep)
+            tables = seat(rows.counts, opening * parent[owner], d, rows.pair_seeds, 2 * sweep)
+            likely += (rows.counts - d * tables + opening * parent[owner]) / (STRENGTH + self.customers[rows.context])
+            general += parent
+        return likely / max(1, sweeps), general / max(1, sweeps), tables, above
+
+
+def _letters(spelling: np.ndarray) -> np.ndarray:
+    return 10.0 ** np.maximum(spelling.astype(np.float64), -300)
+
+
+class Rows:
+    """Some rows of either table of pairs, with one ``owner`` for each pair."""
+
+    def __init__(self, batch: pa.RecordBatch, contexts: int):
+        self.key, self.counts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        size = len(self.key)
+        if batch.num_columns == 2:
+            self.at, self.context = np.divmod(self.key // 2, contexts)
+            self.letters, self.sizes, self.owner = np.zeros(size), np.ones(size, np.int64), np.arange(size)
+        else:
+            _, _, spelling, found, counts = batch.columns
+            self.at, self.letters = np.full(size, -1), _letters(spelling.to_numpy())
+            self.sizes = found.value_lengths().to_numpy()
+            self.owner = np.repeat(np.arange(size), self.sizes)
+            self.context, self.counts = found.flatten().to_numpy(), counts.flatten().to_numpy()
+        self.seeds = self.key.view(np.uint64)
+        self.pair_seeds = self.seeds[self.owner] + (self.context + 1).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
+
+
+def _restaurants(tables: tuple[DataFrame, DataFrame], words: np.ndarray, spelling: np.ndarray, rounds: int) -> Restaurants:
+    """Totals agreed between the rows of all tasks, after ``rounds`` passes of sampling."""
+    totals = Restaurants(words, spelling)
+    size = 2 * totals.contexts + len(words) + 3
+    for sweep in range(rounds + 1):
+        held = tables[0].sparkSession.sparkContext.broadcast(totals)
+
+        def sample(batches: Iterator[pa.RecordBatch], held: Broadcast = held, sweeps: int = min(sweep, 1)) -> Iterator[pa.RecordBatch]:
+            own = np.zeros(size)
             for batch in batches:
                 if batch.num_rows:
-                    _, seated, above = held.predict(*_matrix(batch), 2)
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*seated.sum(axis=0).tolist(), int(above.sum()))], [*_COUNTS, "above"])
-
-        agreed = counts.mapInArrow(sample, ", ".join(f"{c} long" for c in [*_COUNTS, "above"])).agg(*(F.sum(c) for c in [*_COUNTS, "above"])).first()
-        numbers = np.array([x or 0 for x in agreed], float)
-        totals = Restaurants(customers, numbers[:-1], int(numbers[-1]), totals.discount)
+                    own += held.value.count(Rows(batch, held.value.contexts), sweeps)
+            used = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(own[used].astype(np.int64))], ["slot", "n"])
+
+        # Common words are limited in number, and so is what comes to the driver.
+        found, others = (table.mapInArrow(sample, "slot long, n long") for table in tables)
+        agreed = found.union(others).groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        numbers = np.zeros(size)
+        numbers[agreed["slot"].to_numpy()] = agreed["n"].to_numpy()
+        totals.update(numbers, sweep)
     return totals
 
 
+def _most_common(table: DataFrame, times: str, most: int) -> Column:
+    """A condition that at most ``most`` rows meet, those with the largest ``times``.
+
+    Rows are common from some step of a logarithmic scale, so that none need be sorted.
+    """
+    step = F.floor(8 * F.log2(F.col(times).cast("double")))
+    least, so_far = None, 0
+    for row in sorted(table.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("rows")).collect(), reverse=True):
+        so_far += row["rows"]
+        if so_far > most:
+            break
+        least = row["step"]
+    return F.lit(False) if least is None else step >= least
+
+
 def score_texts(
     docs: DataFrame,
     held_out: Column,
@@ -315,92 +420,90 @@ def score_texts(
     apart = F.coalesce(held_out, F.lit(False))
     training = texts.where(~apart)
     known_text = read_text(training)
-    counts = _word_counts(training, known_text).checkpoint()
-    totals = _restaurants(counts, rounds)
-    train_tokens, vocabulary = int(totals.customers.sum()), counts.count()
-    unseen = totals.unseen()
+    words = _count(training, known_text).groupBy("key").agg(F.max("spelling").alias("spelling"), F.sum("n").alias("n")).checkpoint()
+    train_tokens, vocabulary = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
+    top = words.where(_most_common(words, "n", common_words)).toArrow()
+    hashes = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, times, spelling = hashes[order], top["n"].to_numpy()[order], top["spelling"].to_numpy()[order]
+
+    context = spark.sparkContext
+    pairs, rare_words = _count_pairs(training, known_text, context.broadcast(hashes))
+    totals = _restaurants((pairs, rare_words), hashes, spelling, rounds)
+    held = context.broadcast(totals)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words, seen, letters = _matrix(batch)
-                likely = totals.predict(words, seen, letters, sweeps)[0]
-                rows = pa.FixedSizeListArray.from_arrays(pa.array(np.log10(likely).astype(np.float32).reshape(-1)), CONTEXTS)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(seen.sum(axis=1)), rows.cast(pa.list_(pa.float32()))], ["word", "times", "likely"])
-
-    model = "word long, times long, likely array<float>"
-    times = sum(F.col(c) for c in _COUNTS)
-    # Words are common from some step of a logarithmic scale, set so that at most common_words
-    # rows of 60 bytes travel to the driver and to every executor.
-    step = F.floor(8 * F.log2(times.cast("double")))
-    least, so_far = None, 0
-    for row in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
-        so_far += row["words"]
-        if so_far > common_words:
-            break
-        least = row["step"]
-    is_common = F.lit(False) if least is None else step >= least
-    top = counts.where(is_common).mapInArrow(predict, model).toArrow()
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((
-        top["word"].to_numpy().view(np.uint64)[order],
-        top["times"].to_numpy()[order],
-        top["likely"].combine_chunks().flatten().to_numpy().reshape(-1, CONTEXTS)[order],
-        known_text,
-    ))
+                rows = Rows(batch, held.value.contexts)
+                likely, general = (np.log10(x).astype(np.float32) for x in held.value.predict(rows, sweeps)[:2])
+                if batch.num_columns == 2:
+                    columns = [batch.column(0), batch.column(1), pa.array(likely), *(pa.nulls(len(likely), pa.list_(t)) for t in (pa.int32(), pa.float32()))]
+                else:
+                    offsets = pa.array(np.concatenate([[0], np.cumsum(rows.sizes)]).astype(np.int32))
+                    columns = [batch.column(0), batch.column(1), pa.array(general), batch.column(3), pa.ListArray.from_arrays(offsets, pa.array(likely))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "times", "general", "contexts", "likely"])
+
+    model = "key long, times long, general float, contexts array<int>, likely array<float>"
+    is_common = _most_common(pairs, "times", common_words)
+    top = pairs.where(is_common).mapInArrow(predict, model).select("key", "general").toArrow()
+    order = np.argsort(top["key"].to_numpy())
+    shared = context.broadcast((top["key"].to_numpy()[order], top["general"].to_numpy()[order], times, known_text))
 
     def base(count):
         return np.log10((count + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document with what common words give, and one for each other token."""
-        words, seen, likely, letters = shared.value
+        """A row for each document with what common words and pairs give, and one for each other token."""
+        keys, likely, seen, letters = shared.value
+        restaurants = held.value
+        opening, general, unseen = restaurants.opening(), np.log10(restaurants.common), restaurants.unseen()
         for ids, own in chunks(batches):
             tokens = Tokens(own, letters)
-            at = np.minimum(np.searchsorted(words, tokens.word), max(0, len(words) - 1))
-            common = words[at] == tokens.word if len(words) else np.zeros(len(at), bool)
-            owner, at = tokens.owner[common], at[common]
+            at, before, key = tokens.place(restaurants.words)
+            pair, common = find(keys, key), at >= 0
+            done, rest = pair >= 0, pair < 0
             direct = [
-                np.bincount(owner, minlength=len(ids)),
-                np.bincount(owner, weights=base(seen[at]), minlength=len(ids)),
-                np.bincount(owner, weights=likely[at, tokens.context[common]], minlength=len(ids)),
+                np.bincount(tokens.owner[common], minlength=len(ids)),
+                np.bincount(tokens.owner[common], weights=base(seen[at[common]]), minlength=len(ids)),
+                np.bincount(tokens.owner[done], weights=likely[pair[done]], minlength=len(ids)),
             ]
-            rest = ~common
-            number = np.array([0 if i is None else i for i in ids], np.int64)
-            missing = np.array([i is None for i in ids])
+            # What a token gets if training text lacks its pair, or its word.
+            new = opening[before] + unseen + tokens.spelling
+            new[common] = opening[before[common]] + general[at[common]]
+            new[~np.array([i["apart"] for i in ids])[tokens.owner]] = 0.0  # training text has all its pairs
+            number = np.array([i["doc_id"] or 0 for i in ids], np.int64)
+            missing = np.array([i["doc_id"] is None for i in ids])
             holder = tokens.owner[rest]
             zeros = np.zeros(len(holder))
             columns = {
                 "doc_id": pa.array(np.concatenate([number, number[holder]]), mask=np.concatenate([missing, missing[holder]])),
-                # Documents' own rows get words of their own, all even, which no word is.
-                "word": pa.array(np.concatenate([(np.arange(len(ids)) + number) * 2, tokens.word[rest].view(np.int64)])),
-                "context": pa.array(np.concatenate([np.zeros(len(ids), np.int32), tokens.context[rest].astype(np.int32)])),
+                # Documents' own rows need no model; their keys only spread them.
+                "key": pa.array(np.concatenate([(np.arange(len(ids)) + number) * 2, key[rest]])),
+                "context": pa.array(np.concatenate([np.zeros(len(ids), np.int32), np.where(common, 0, before)[rest].astype(np.int32)])),
+                "opening": pa.array(np.concatenate([np.zeros(len(ids), np.float32), np.where(common, 0.0, opening[before])[rest].astype(np.float32)])),
                 "n_tokens": pa.array(np.concatenate([tokens.counts, np.zeros(len(holder), np.int64)])),
                 "n_known": pa.array(np.concatenate([direct[0], np.zeros(len(holder), np.int64)])),
                 "base": pa.array(np.concatenate([direct[1], zeros])),
-                "score": pa.array(np.concatenate([direct[2], tokens.spelling[rest]])),
+                "score": pa.array(np.concatenate([direct[2], new[rest].astype(np.float32)])),
                 "own": pa.array(np.repeat([True, False], [len(ids), len(holder)])),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, word long, context int, n_tokens long, n_known long, base double, score double, own boolean"
-    scored = texts.mapInArrow(score, schema)
-    rare = counts.where(~is_common).mapInArrow(predict, model)
-    absent = F.array(*(F.lit(float(x)) for x in unseen))
-    met = scored.join(rare, "word", "left")
-    own, known = F.col("own"), F.col("times").isNotNull()
+    schema = "doc_id long, key long, context int, opening float, n_tokens long, n_known long, base double, score double, own boolean"
+    scored = texts.select(F.struct("doc_id", apart.alias("apart")).alias("doc"), "text").mapInArrow(score, schema)
+    others = pairs.where(~is_common).mapInArrow(predict, model).union(rare_words.mapInArrow(predict, model))
+    met = scored.join(others, "key", "left")
+    own, known, rare = F.col("own"), F.col("times").isNotNull(), F.col("key") % 2 != 0
     floor = float(train_tokens + 0.1 * (vocabulary + 1))
+    after = F.get("likely", (F.array_position("contexts", F.col("context")) - 1).cast("int"))
     return (
         met.groupBy("doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(own, F.col("n_known")).otherwise(known.cast("long"))).alias("n_known"),
-            F.sum(F.when(own, F.col("base")).otherwise(F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor))).alias("base_score"),
-            F.sum(
-                F.when(own, F.col("score"))
-                .when(known, F.get("likely", F.col("context")).cast("double"))
-                .otherwise(F.col("score") + F.get(absent, F.col("context")))
-            ).alias("score"),
+            F.sum(F.when(own, F.col("n_known")).otherwise((rare & known).cast("long"))).alias("n_known"),
+            F.sum(F.when(own, F.col("base")).when(rare, F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor)).otherwise(0.0)).alias("base_score"),
+            F.sum(F.when(own | ~known, F.col("score")).otherwise(F.coalesce(after, F.col("general") + F.col("opening")).cast("double"))).alias("score"),
         )
         .select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

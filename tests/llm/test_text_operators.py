@@ -178,6 +178,26 @@ def test_language_model_base_score_and_gain(docs):
     assert sum(r["score"] for r in kept) > 1.2 * sum(r["base_score"] for r in kept)
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    # Made-up texts in which each long word has two that follow it.
+    words = [f"{a}{b}{c}tion" for a in ("ab", "mar", "sel") for b in ("i", "o", "u") for c in ("ca", "ni", "ra")]
+    dice = random.Random(5)
+
+    def walk(size: int) -> list[str]:
+        places = [dice.randrange(len(words))]
+        while len(places) < size:
+            places.append((places[-1] * 2 + dice.randrange(2)) % len(words))
+        return [words[i] for i in places]
+
+    new = [walk(30) for _ in range(10)]
+    texts = [walk(40) for _ in range(300)] + new + [dice.sample(text, len(text)) for text in new]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] / r["n_tokens"] for r in language_model.score_texts(docs, F.col("doc_id") >= 300).collect()}
+    for i in range(300, 310):
+        # One of two words needs 0.3 digits, one of 27 needs 1.4.
+        assert score[i] > -0.5 and score[i + 10] < -1.2
+
+
 def test_language_scores_do_not_depend_on_layout_and_the_base_is_right(docs, empty):
     apart = F.col("doc_id") % 7 == 0
     for common in (400_000, 50):
