@@ -47,15 +47,21 @@ def _runs(spark: SparkSession, output_dir: str) -> list[int]:
     return sorted(int(name[len(_RUN) :]) for name in list_dirs(spark, output_dir) if name.startswith(_RUN))
 
 
-def write_evidence(evidence: DataFrame, output_dir: str) -> str:
+def write_evidence(evidence: DataFrame, output_dir: str, file_rows: int = 100_000) -> str:
     """Writes a run's evidence and returns its folder, which holds ``idt_client=<id>`` for each client.
 
-    Rows are dealt by ranges of client and slip, so a client with a large share of all
-    slips is written by several tasks, and most others by one.
+    Clients are dealt evenly over all tasks, since each folder takes time however few
+    rows it holds.  One with more than ``file_rows`` slips is split over several tasks.
     """
     spark = evidence.sparkSession
     folder = join_uri(output_dir, f"{_RUN}{max(_runs(spark, output_dir), default=0) + 1:06d}")
-    evidence.repartitionByRange(CLIENT, "idt_ticket").write.partitionBy(CLIENT).parquet(folder)
+    parts = F.ceil(F.count(F.lit(1)) / file_rows)
+    large = evidence.groupBy(CLIENT).agg(parts.alias("_parts")).where("_parts > 1")
+    part = F.pmod(F.xxhash64("idt_ticket"), F.coalesce("_parts", F.lit(1)))
+    # A given number of partitions is kept; otherwise those with few bytes, thus many small clients, are merged.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = evidence.join(F.broadcast(large), CLIENT, "left").repartition(tasks, CLIENT, part).select(*COLUMNS)
+    dealt.write.partitionBy(CLIENT).parquet(folder)
     return folder
 
 

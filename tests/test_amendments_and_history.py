@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, bettors, money
 from slipwise import runs
-from slipwise.plans.evidence import read_evidence
+from slipwise.plans.evidence import EVIDENCE, read_evidence, write_evidence
 from slipwise.plans.report import FULL_REPORT_SQL, full_report
 from slipwise.schema import SLIP
 from slipwise.sources.tables import load_tables
@@ -109,3 +110,18 @@ def test_evidence_of_each_client_lies_apart(spark, data_dir, scratch, folder):
     assert read_evidence(spark, scratch).count() == len(rows)
     runs.investigation_evidence(spark, root, scratch)
     assert os.path.exists(f"{scratch}/run-000003/_SUCCESS")
+
+
+def test_small_clients_beside_a_large_one_are_written_by_several_tasks(spark, scratch):
+    slips = spark.range(5_000).selectExpr("if(id < 4936, 5, id) AS idt_client", "id AS idt_ticket", "1L AS row_count")
+    known = ("idt_client", "idt_ticket", "row_count")
+    empty = spark.createDataFrame([], EVIDENCE)
+    evidence = slips.select(*[F.col(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema])
+    folder = write_evidence(evidence, scratch, file_rows=1_000)
+    rows = read_evidence(spark, scratch).select("idt_client", F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1).alias("task"))
+    files = rows.groupBy("idt_client").agg(F.collect_set("task").alias("tasks"), F.count("*").alias("n"))
+    found = {r["idt_client"]: (r["tasks"], r["n"]) for r in files.collect()}
+    large, n = found.pop(5)
+    assert folder.endswith("run-000001") and n == 4_936 and len(large) > 1
+    assert len(found) == 64 and all(len(tasks) == n == 1 for tasks, n in found.values())
+    assert len({tasks[0] for tasks, _ in found.values()}) >= 6  # of 8
