@@ -38,11 +38,16 @@ log = logging.getLogger(__name__)
 REPORT_ORDER = ("idt_client", "line_no")
 
 
-def sort_lines(lines: DataFrame, order: tuple[str, ...] = REPORT_ORDER, line_col: str = "line") -> DataFrame:
-    """The lines computed once, sorted by many tasks and kept in the checkpoint folder."""
+def sort_lines(lines: DataFrame, order: tuple[str, ...] = REPORT_ORDER, line_col: str = "line", in_ranges: bool = False) -> DataFrame:
+    """The lines sorted by many tasks and kept in the checkpoint folder.
+
+    Dealing them by ranges takes a first look at all lines, which builds them twice.  With
+    ``in_ranges`` their partitions already hold successive ranges of ``order``.
+    """
     checkpoint_dir(lines.sparkSession)
-    ordered = lines.select(*order, line_col).repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.checkpoint(eager=True)
+    lines = lines.select(*order, line_col)
+    dealt = lines if in_ranges else lines.repartitionByRange(*order)
+    return dealt.sortWithinPartitions(*order).checkpoint(eager=True)
 
 
 def write_sorted(ordered: DataFrame, folder: str, line_col: str = "line") -> int:
@@ -108,23 +113,25 @@ def promote(spark: SparkSession, output_dir: str, file_name: str) -> str:
     return target
 
 
-def publish_rows(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER) -> tuple[DataFrame, int]:
+def publish_rows(
+    lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER, in_ranges: bool = False
+) -> tuple[DataFrame, int]:
     """Publishes the report as ``output_dir/file_name``; returns its rows and their number.
 
     The rows are those that were written: reading them does not build the report
     again.  Only the target file is replaced.
     """
     spark = lines.sparkSession
-    ordered = sort_lines(lines, order)
+    ordered = sort_lines(lines, order, in_ranges=in_ranges)
     count = write_sorted(ordered, staging_folder(output_dir, file_name))
     promote(spark, output_dir, file_name)
     log.info("published %d lines as %s", count, join_uri(output_dir, file_name))
     return ordered, count
 
 
-def publish(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER) -> int:
+def publish(lines: DataFrame, output_dir: str, file_name: str, order: tuple[str, ...] = REPORT_ORDER, in_ranges: bool = False) -> int:
     """Publishes the report as ``output_dir/file_name``; returns the number of lines."""
-    return publish_rows(lines, output_dir, file_name, order)[1]
+    return publish_rows(lines, output_dir, file_name, order, in_ranges)[1]
 
 
 def publish_each(

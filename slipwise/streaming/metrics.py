@@ -120,8 +120,9 @@ def start_full_report(
     identity = report_columns(bettor).checkpoint(eager=True)
 
     def republish(figures: DataFrame, batch_id: int) -> None:
-        metrics = metrics_from_raw(identity.join(figures, CLIENT, "inner"))
-        publish(blocks_to_lines(render_records(metrics)), output_dir, file_name)
+        # Clients are put in order before their lines are rendered, so that this is done once.
+        ordered = identity.join(figures, CLIENT, "inner").repartitionByRange(CLIENT)
+        publish(blocks_to_lines(render_records(metrics_from_raw(ordered))), output_dir, file_name, in_ranges=True)
         log.info("republished %s after batch %d", file_name, batch_id)
 
     return start_client_metrics(slips, table_uri, checkpoint_uri, republish, available_now)

@@ -95,3 +95,14 @@ def test_write_lines_without_presort_keeps_order(spark, scratch):
     assert write_lines(_lines(spark, 60), folder, presort=False) == 240
     (part,) = [n for n in os.listdir(folder) if n.startswith("part-")]
     assert _read(f"{folder}/{part}") == "".join(f"|{c}|{n}|\n" for c in range(1, 61) for n in (1, 2, 3, 4))
+
+
+def test_lines_that_lie_in_ranges_are_built_once(spark, scratch):
+    built = spark.sparkContext.accumulator(0)
+    text = F.udf(lambda n: built.add(1) or str(n))
+    clients = spark.range(100, 0, -1).repartitionByRange(3, "id")
+    lines = clients.select(F.col("id").alias("idt_client"), F.lit(1).alias("line_no"), text("id").alias("line"))
+    assert publish(lines, scratch, "report.txt", in_ranges=True) == 100
+    assert built.value == 100
+    with open(f"{scratch}/report.txt") as file:
+        assert file.read().split() == [str(n) for n in range(1, 101)]
