@@ -7,20 +7,22 @@ context is the word before it.  Rare words, and the start of a text, share
 restaurants: one for each kind of the last short word.  Short words are common, and
 those that often follow each other, as within one language, form a kind.
 
-Every pair of context and word is counted in a shuffle.  A rare word's pairs are kept
+Every pair of context and word is counted in a shuffle, which deals pairs into parts of
+bounded size and moves each part's pairs as arrays.  A rare word's pairs are kept
 together, so that its seats in all restaurants are sampled by itself, given the
 restaurants' totals; for common words these totals are broadcast and each pair stands
 alone.  Probabilities are averaged over several Gibbs sweeps.  The most common pairs are
-broadcast to score texts directly; all other tokens are joined with the model.
+broadcast to score texts directly; all other tokens meet the model part by part.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ STRENGTH = 1.0
 FEW = 32
 NEAR, FAR = 1 << 11, 1 << 14  # slots for contexts of two and of four letters
 SHORT_WORDS = 512
+PART = 250_000  # tokens of training text for each part of the model
+MERGED = 1_000_000  # tokens that a task merges before it sends them
+PAIRS = "part int, key array<long>, context array<int>, spelling array<float>, n array<long>"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -57,6 +62,20 @@ class Text:
         near, far = letter_slots(data)
         return np.log10(self.far[far] + self.rest[far >> 8] * self.near[near])
 
+    def spell_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """log10 probability of each of these words' spelling, its end included."""
+        if not len(start):
+            return np.zeros(0)
+        letters, first = letters_of(data, start, end)
+        return np.add.reduceat(self.spell(letters), first, dtype=np.float64)
+
+
+def letters_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some words, each with the space after it, and where each word begins there."""
+    size = end - start + 1
+    first = np.cumsum(size) - size
+    return data[np.arange(size.sum()) + np.repeat(start - first, size)], first
+
 
 def letter_slots(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each letter with the two and with the four before it in its word."""
@@ -101,28 +120,33 @@ def short_words(hashed: np.ndarray) -> np.ndarray:
 
 
 class Tokens:
-    """Tokens of some texts in order, the end of each included: word hash, kind of what precedes and spelling."""
+    """Tokens of some texts in order, the end of each included: word hash and kind of what precedes."""
 
     def __init__(self, texts: list[bytes], known: Text):
-        data, start, end, counts = find_words(texts)
-        likely = np.concatenate([[0.0], np.cumsum(known.spell(data), dtype=np.float64)])
-        self.counts = counts + 1
+        self.data, start, end, counts = find_words(texts)
+        self.known, self.counts = known, counts + 1
         total = int(self.counts.sum())
         last = np.cumsum(self.counts) - 1
         inner = np.ones(total, bool)
         inner[last] = False
         self.word = np.full(total, END, np.uint64)
-        self.word[inner] = hash_words(data, start, end) | np.uint64(1)
-        self.spelling = np.full(total, END_SPELLING)
-        self.spelling[inner] = likely[end + 1] - likely[start]
+        self.word[inner] = hash_words(self.data, start, end) | np.uint64(1)
+        self.start, self.end = np.zeros(total, np.int64), np.zeros(total, np.int64)
+        self.start[inner], self.end[inner] = start, end
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
-        short = np.zeros(total, bool)
-        short[inner] = end - start <= SHORT
+        short = inner & (self.end - self.start <= SHORT)
         seen = np.maximum.accumulate(np.where(short, np.arange(total), -1))
         before = np.concatenate([[-1], seen[:-1]])
         inside = before >= (last - self.counts + 1)[self.owner]
         self.kind = np.where(inside, known.classes[short_words(self.word[before])], 0)
 
+    def spelling(self, which: np.ndarray) -> np.ndarray:
+        """log10 probability of the spelling of the tokens with these numbers."""
+        found = np.full(len(which), END_SPELLING)
+        words = self.word[which] != END
+        found[words] = self.known.spell_words(self.data, self.start[which[words]], self.end[which[words]])
+        return found.round(3).astype(np.float32)
+
     def place(self, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's number among the common words or -1, its context, and its key in the model.
 
@@ -149,7 +173,7 @@ def read_text(docs: DataFrame) -> Text:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(sum(slots), np.int64)
         for _, texts in chunks(batches):
-            total += first_counts(texts)
+            add_first_counts(total, texts)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
@@ -160,64 +184,122 @@ def read_text(docs: DataFrame) -> Text:
     return Text(*np.split(total, slots[:1]))
 
 
-def first_counts(texts: list[bytes]) -> np.ndarray:
-    """Letters by context, then pairs of successive short words."""
+def add_first_counts(total: np.ndarray, texts: list[bytes]) -> None:
+    """Counts letters by context, then pairs of successive short words."""
     data, start, end, counts = find_words(texts)
-    near, far = letter_slots(data)
+    hashed = hash_words(data, start, end) | np.uint64(1)
+    # Equal words have equal letters, so each is looked at once.
+    _, which, times = np.unique(hashed, return_index=True, return_counts=True)
+    letters, _ = letters_of(data, start[which], end[which])
+    times = np.repeat(times, (end - start)[which] + 1)
+    spaces = len(data) - times.sum()  # those that follow another
+    letters, times = np.concatenate([letters, [32, 32]]).astype(np.uint8), np.concatenate([times, [0, spaces]])
+    near, far = letter_slots(letters)
+    np.add.at(total, near, times)
+    np.add.at(total, far + (NEAR << 8), times)
     short = end - start <= SHORT
-    word = short_words(hash_words(data, start[short], end[short]) | np.uint64(1))
+    word = short_words(hashed[short])
     owner = np.repeat(np.arange(len(texts)), counts)[short]
     pairs = (word[:-1] * SHORT_WORDS + word[1:])[owner[1:] == owner[:-1]]
-    return np.concatenate([np.bincount(x, minlength=n) for x, n in ((near, NEAR << 8), (far, FAR << 8), (pairs, SHORT_WORDS**2))])
+    np.add.at(total, pairs + ((NEAR + FAR) << 8), 1)
+
 
+def merge(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry for each key and context, in this order, with its spelling and the sum of its counts."""
+    key, context, spelling, n = columns
+    order = np.lexsort((context, key))
+    key, context = key[order], context[order]
+    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (context[1:] != context[:-1])])[: len(key)])
+    return key[first], context[first], spelling[order[first]], np.add.reduceat(n[order], first) if len(first) else n
 
-def _count(docs: DataFrame, known: Text, common: Broadcast | None = None) -> DataFrame:
-    """How often each word occurs or, given the common words, how often in each context; with its spelling."""
+
+def _count_words(docs: DataFrame, known: Text) -> DataFrame:
+    """How often each word occurs, with its spelling."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each pair and about a million tokens of a task."""
-        parts: list[tuple[np.ndarray, ...]] = []
-        for _, texts in chunks(batches):
-            tokens = Tokens(texts, known)
-            key, context, spelling = tokens.word.view(np.int64), np.zeros(len(tokens.word), np.int32), tokens.spelling
-            if common is not None:
-                at, context, key = tokens.place(common.value)
-                # A common word's key tells its context, and its spelling is known.
-                context, spelling = np.where(at < 0, context, 0), np.where(at < 0, spelling, 0.0)
-            parts.append((key, context.astype(np.int32), spelling.round(3).astype(np.float32)))
-            if sum(len(part[0]) for part in parts) > 1_000_000:
-                yield merge(parts)
-                parts = []
-        if parts:
-            yield merge(parts)
-
-    def merge(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        key, context, spelling = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(key) if common is None else np.lexsort((context, key))
-        key, context = key[order], context[order]
-        first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (context[1:] != context[:-1])]))
-        columns = [key[first], context[first], spelling[order[first]], np.diff(first, append=len(key))]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "context", "spelling", "n"])
-
-    return docs.mapInArrow(count, "key long, context int, spelling float, n long")
-
-
-def _count_pairs(docs: DataFrame, known: Text, common: Broadcast) -> tuple[DataFrame, DataFrame]:
-    """Keys of common words with their counts, and all other words with their counts in each context."""
-    pairs = _count(docs, known, common).groupBy("key", "context").agg(F.max("spelling").alias("spelling"), F.sum("n").alias("n"))
-    pairs = _keep(pairs, "word-pairs")
-    odd = F.col("key") % 2 != 0
-    seats = F.collect_list(F.struct("context", "n"))
-    rare = pairs.where(odd).groupBy("key").agg(F.sum("n").alias("times"), F.max("spelling").alias("spelling"), seats.alias("seats"))
-    rare = rare.select("key", "times", "spelling", F.col("seats.context").alias("contexts"), F.col("seats.n").alias("counts"))
-    return pairs.where(~odd).select("key", F.col("n").alias("times")), _keep(rare, "rare-words")
+        for _, columns in _merged(batches, found):
+            yield pa.RecordBatch.from_arrays([pa.array(columns[i]) for i in (0, 2, 3)], ["key", "spelling", "n"])
+
+    def found(_: list, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        tokens = Tokens(texts, known)
+        word, which, times = np.unique(tokens.word.view(np.int64), return_index=True, return_counts=True)
+        return word, np.zeros(len(word), np.int32), tokens.spelling(which), times
+
+    rows = docs.mapInArrow(count, "key long, spelling float, n long")
+    return _keep(rows.groupBy("key").agg(F.max("spelling").alias("spelling"), F.sum("n").alias("n")), "words")
+
+
+def _merged(batches: Iterator[pa.RecordBatch], found: Callable) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """What ``found`` gives for the texts of a task, merged for about a million entries at a time."""
+    parts: list[tuple[np.ndarray, ...]] = []
+    size = 0
+    for ids, texts in chunks(batches):
+        parts.append(found(ids, texts))
+        size += len(parts[-1][0])
+        if size > MERGED:
+            yield size, merge(*map(np.concatenate, zip(*parts, strict=True)))
+            parts, size = [], 0
+    if parts:
+        yield size, merge(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def part_of(key: np.ndarray, parts: int) -> np.ndarray:
+    return ((key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
+
+
+def deal(part: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> dict[str, pa.Array]:
+    """One row for each part, with a list of its entries for each column."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
+    offsets = pa.array(np.append(first, len(part)).astype(np.int32))
+    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values).take(pa.array(order))) for name, values in columns.items()}
+    return {"part": pa.array(part[first]), **lists}
+
+
+def flat(rows: pa.RecordBatch | pa.Table, *names: str) -> tuple[np.ndarray, ...]:
+    """The entries of all rows' lists."""
+    return tuple(pc.list_flatten(rows[name]).to_numpy() for name in names)
+
+
+def _count_pairs(docs: DataFrame, known: Text, common: Broadcast, parts: int) -> DataFrame:
+    """How often each word occurs in each context: a row for each part, with sorted lists."""
+    names = ("key", "context", "spelling", "n")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, columns in _merged(batches, found):
+            yield pa.RecordBatch.from_pydict(deal(part_of(columns[0], parts), dict(zip(names, columns, strict=True))))
+
+    def found(_: list, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        tokens = Tokens(texts, known)
+        at, context, key = tokens.place(common.value)
+        # A common word's key tells its context, and its spelling is known.
+        rare = np.flatnonzero(at < 0)
+        spelling = np.zeros(len(key), np.float32)
+        spelling[rare] = tokens.spelling(rare)
+        return key, np.where(at < 0, context, 0).astype(np.int32), spelling, np.ones(len(key), np.int64)
+
+    def add(rows: pa.Table) -> pa.Table:
+        columns = merge(*flat(rows, *names))
+        return pa.table(deal(np.full(len(columns[0]), rows["part"][0].as_py(), np.int32), dict(zip(names, columns, strict=True))))
+
+    return _keep(docs.mapInArrow(count, PAIRS).groupBy("part").applyInArrow(add, PAIRS), "word-pairs")
 
 
 def _keep(rows: DataFrame, name: str) -> DataFrame:
-    """The rows computed once; files with columns take a fraction of a checkpoint's space."""
-    table = scratch_dir(rows.sparkSession, name)
-    rows.write.parquet(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+    """The rows computed once; files with columns take a fraction of a checkpoint's space.
+
+    Nothing reads the shuffles behind them again, so Spark drops those at once.
+    """
+    spark = rows.sparkSession
+    table, setting = scratch_dir(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        rows.write.parquet(table)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 @functools.lru_cache(maxsize=4)
@@ -340,61 +422,67 @@ def _letters(spelling: np.ndarray) -> np.ndarray:
 
 
 class Rows:
-    """Some rows of either table of pairs, with one ``owner`` for each pair."""
-
-    def __init__(self, batch: pa.RecordBatch, contexts: int):
-        self.key, self.counts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        size = len(self.key)
-        if batch.num_columns == 2:
-            self.at, self.context = np.divmod(self.key // 2, contexts)
-            self.letters, self.sizes, self.owner = np.zeros(size), np.ones(size, np.int64), np.arange(size)
-        else:
-            _, _, spelling, found, counts = batch.columns
-            self.at, self.letters = np.full(size, -1), _letters(spelling.to_numpy())
-            self.sizes = found.value_lengths().to_numpy()
-            self.owner = np.repeat(np.arange(size), self.sizes)
-            self.context, self.counts = found.flatten().to_numpy(), counts.flatten().to_numpy()
+    """Pairs of a part, sorted by key and context; ``owner`` tells each pair's place among the distinct keys."""
+
+    def __init__(self, key: np.ndarray, context: np.ndarray, spelling: np.ndarray, counts: np.ndarray, contexts: int):
+        new = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
+        first = np.flatnonzero(new)
+        self.owner, self.counts, self.key = np.cumsum(new) - 1, counts, key[first]
+        self.at, self.context = split_keys(key, context, contexts)
+        self.at, self.letters = self.at[first], _letters(spelling[first])
         self.seeds = self.key.view(np.uint64)
         self.pair_seeds = self.seeds[self.owner] + (self.context + 1).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
 
 
-def _restaurants(tables: tuple[DataFrame, DataFrame], words: np.ndarray, spelling: np.ndarray, rounds: int) -> Restaurants:
+def split_keys(key: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's number among the common words or -1, and its context."""
+    at, own = np.divmod(key // 2, contexts)
+    common = key % 2 == 0
+    return np.where(common, at, -1), np.where(common, own, context)
+
+
+def _restaurants(pairs: DataFrame, words: np.ndarray, spelling: np.ndarray, rounds: int) -> Restaurants:
     """Totals agreed between the rows of all tasks, after ``rounds`` passes of sampling."""
     totals = Restaurants(words, spelling)
     size = 2 * totals.contexts + len(words) + 3
     for sweep in range(rounds + 1):
-        held = tables[0].sparkSession.sparkContext.broadcast(totals)
+        held = pairs.sparkSession.sparkContext.broadcast(totals)
 
         def sample(batches: Iterator[pa.RecordBatch], held: Broadcast = held, sweeps: int = min(sweep, 1)) -> Iterator[pa.RecordBatch]:
             own = np.zeros(size)
-            for batch in batches:
-                if batch.num_rows:
-                    own += held.value.count(Rows(batch, held.value.contexts), sweeps)
+            for rows in _parts(batches):
+                own += held.value.count(Rows(*rows, held.value.contexts), sweeps)
             used = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(own[used].astype(np.int64))], ["slot", "n"])
 
         # Common words are limited in number, and so is what comes to the driver.
-        found, others = (table.mapInArrow(sample, "slot long, n long") for table in tables)
-        agreed = found.union(others).groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        agreed = pairs.mapInArrow(sample, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
         numbers = np.zeros(size)
         numbers[agreed["slot"].to_numpy()] = agreed["n"].to_numpy()
         totals.update(numbers, sweep)
     return totals
 
 
-def _most_common(table: DataFrame, times: str, most: int) -> Column:
-    """A condition that at most ``most`` rows meet, those with the largest ``times``.
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Key, context, spelling and count of all pairs, one part at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield flat(batch.slice(i, 1), "key", "context", "spelling", "n")
+
 
-    Rows are common from some step of a logarithmic scale, so that none need be sorted.
+def _least_common(numbers: DataFrame, most: int) -> int:
+    """A number that at most ``most`` rows of the column ``n`` reach.
+
+    It is taken from a logarithmic scale, so that no rows need be sorted.
     """
-    step = F.floor(8 * F.log2(F.col(times).cast("double")))
-    least, so_far = None, 0
-    for row in sorted(table.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("rows")).collect(), reverse=True):
+    step = F.floor(8 * F.log2(F.col("n").cast("double"))).alias("step")
+    least, so_far = 2**62, 0
+    for row in sorted(numbers.groupBy(step).agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("least")).collect(), reverse=True):
         so_far += row["rows"]
         if so_far > most:
             break
-        least = row["step"]
-    return F.lit(False) if least is None else step >= least
+        least = row["least"]
+    return least
 
 
 def score_texts(
@@ -420,90 +508,111 @@ def score_texts(
     apart = F.coalesce(held_out, F.lit(False))
     training = texts.where(~apart)
     known_text = read_text(training)
-    words = _count(training, known_text).groupBy("key").agg(F.max("spelling").alias("spelling"), F.sum("n").alias("n")).checkpoint()
+    words = _count_words(training, known_text)
     train_tokens, vocabulary = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    top = words.where(_most_common(words, "n", common_words)).toArrow()
+    top = words.where(F.col("n") >= _least_common(words, common_words)).toArrow()
     hashes = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     hashes, times, spelling = hashes[order], top["n"].to_numpy()[order], top["spelling"].to_numpy()[order]
 
     context = spark.sparkContext
-    pairs, rare_words = _count_pairs(training, known_text, context.broadcast(hashes))
-    totals = _restaurants((pairs, rare_words), hashes, spelling, rounds)
-    held = context.broadcast(totals)
+    parts = 1 + train_tokens // PART
+    pairs = _count_pairs(training, known_text, context.broadcast(hashes), parts)
+    held = context.broadcast(_restaurants(pairs, hashes, spelling, rounds))
+    least = _least_common(pairs.select(F.explode("n").alias("n")), common_words)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                rows = Rows(batch, held.value.contexts)
-                likely, general = (np.log10(x).astype(np.float32) for x in held.value.predict(rows, sweeps)[:2])
-                if batch.num_columns == 2:
-                    columns = [batch.column(0), batch.column(1), pa.array(likely), *(pa.nulls(len(likely), pa.list_(t)) for t in (pa.int32(), pa.float32()))]
-                else:
-                    offsets = pa.array(np.concatenate([[0], np.cumsum(rows.sizes)]).astype(np.int32))
-                    columns = [batch.column(0), batch.column(1), pa.array(general), batch.column(3), pa.ListArray.from_arrays(offsets, pa.array(likely))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "times", "general", "contexts", "likely"])
-
-    model = "key long, times long, general float, contexts array<int>, likely array<float>"
-    is_common = _most_common(pairs, "times", common_words)
-    top = pairs.where(is_common).mapInArrow(predict, model).select("key", "general").toArrow()
+        """log10 probabilities of the most common pairs."""
+        for key, *others in _parts(batches):
+            often = (others[-1] >= least) & (key % 2 == 0)
+            rows = Rows(key[often], *(x[often] for x in others), held.value.contexts)
+            likely = np.log10(held.value.predict(rows, sweeps)[0]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(rows.key), pa.array(likely)], ["key", "likely"])
+
+    top = pairs.mapInArrow(predict, "key long, likely float").toArrow()
     order = np.argsort(top["key"].to_numpy())
-    shared = context.broadcast((top["key"].to_numpy()[order], top["general"].to_numpy()[order], times, known_text))
+    shared = context.broadcast((top["key"].to_numpy()[order], top["likely"].to_numpy()[order], times, known_text))
 
     def base(count):
         return np.log10((count + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document with what common words and pairs give, and one for each other token."""
+    sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+    lists = {"doc_id": "long", "key": "long", "context": "int", "spelling": "float", **sums}
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What common words and pairs give each document, and all other tokens, dealt into the model's parts."""
         keys, likely, seen, letters = shared.value
-        restaurants = held.value
-        opening, general, unseen = restaurants.opening(), np.log10(restaurants.common), restaurants.unseen()
+        waiting: list[tuple] = []
         for ids, own in chunks(batches):
             tokens = Tokens(own, letters)
-            at, before, key = tokens.place(restaurants.words)
+            at, before, key = tokens.place(held.value.words)
             pair, common = find(keys, key), at >= 0
-            done, rest = pair >= 0, pair < 0
-            direct = [
-                np.bincount(tokens.owner[common], minlength=len(ids)),
-                np.bincount(tokens.owner[common], weights=base(seen[at[common]]), minlength=len(ids)),
-                np.bincount(tokens.owner[done], weights=likely[pair[done]], minlength=len(ids)),
-            ]
-            # What a token gets if training text lacks its pair, or its word.
-            new = opening[before] + unseen + tokens.spelling
-            new[common] = opening[before[common]] + general[at[common]]
-            new[~np.array([i["apart"] for i in ids])[tokens.owner]] = 0.0  # training text has all its pairs
-            number = np.array([i["doc_id"] or 0 for i in ids], np.int64)
-            missing = np.array([i["doc_id"] is None for i in ids])
-            holder = tokens.owner[rest]
-            zeros = np.zeros(len(holder))
-            columns = {
-                "doc_id": pa.array(np.concatenate([number, number[holder]]), mask=np.concatenate([missing, missing[holder]])),
-                # Documents' own rows need no model; their keys only spread them.
-                "key": pa.array(np.concatenate([(np.arange(len(ids)) + number) * 2, key[rest]])),
-                "context": pa.array(np.concatenate([np.zeros(len(ids), np.int32), np.where(common, 0, before)[rest].astype(np.int32)])),
-                "opening": pa.array(np.concatenate([np.zeros(len(ids), np.float32), np.where(common, 0.0, opening[before])[rest].astype(np.float32)])),
-                "n_tokens": pa.array(np.concatenate([tokens.counts, np.zeros(len(holder), np.int64)])),
-                "n_known": pa.array(np.concatenate([direct[0], np.zeros(len(holder), np.int64)])),
-                "base": pa.array(np.concatenate([direct[1], zeros])),
-                "score": pa.array(np.concatenate([direct[2], new[rest].astype(np.float32)])),
-                "own": pa.array(np.repeat([True, False], [len(ids), len(holder)])),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "doc_id long, key long, context int, opening float, n_tokens long, n_known long, base double, score double, own boolean"
-    scored = texts.select(F.struct("doc_id", apart.alias("apart")).alias("doc"), "text").mapInArrow(score, schema)
-    others = pairs.where(~is_common).mapInArrow(predict, model).union(rare_words.mapInArrow(predict, model))
-    met = scored.join(others, "key", "left")
-    own, known, rare = F.col("own"), F.col("times").isNotNull(), F.col("key") % 2 != 0
-    floor = float(train_tokens + 0.1 * (vocabulary + 1))
-    after = F.get("likely", (F.array_position("contexts", F.col("context")) - 1).cast("int"))
+            done, rest = pair >= 0, np.flatnonzero(pair < 0)
+            docs = pa.array(ids, pa.int64())
+            yield block(np.full(len(ids), (ids[0] or 0) % parts, np.int32), {
+                "doc_id": docs,
+                "n_tokens": tokens.counts,
+                "n_known": np.bincount(tokens.owner[common], minlength=len(ids)),
+                "base_score": np.bincount(tokens.owner[common], weights=base(seen[at[common]]), minlength=len(ids)),
+                "score": np.bincount(tokens.owner[done], weights=likely[pair[done]], minlength=len(ids)),
+            })
+            rare = at[rest] < 0
+            spelling = np.zeros(len(rest), np.float32)
+            spelling[rare] = tokens.spelling(rest[rare])
+            waiting.append((docs.take(pa.array(tokens.owner[rest])), key[rest], np.where(rare, before[rest], 0).astype(np.int32), spelling))
+            if sum(len(x[1]) for x in waiting) > MERGED:
+                yield send(waiting)
+                waiting = []
+        if waiting:
+            yield send(waiting)
+
+    def send(waiting: list[tuple]) -> pa.RecordBatch:
+        docs, key, before, spelling = zip(*waiting, strict=True)
+        key = np.concatenate(key)
+        columns = {"doc_id": pa.concat_arrays(docs), "key": key, "context": np.concatenate(before), "spelling": np.concatenate(spelling)}
+        return block(part_of(key, parts), columns)
+
+    def block(part: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+        rows = deal(part, columns)
+        types = {"long": pa.int64(), "int": pa.int32(), "float": pa.float32(), "double": pa.float64()}
+        missing = {name: pa.nulls(len(rows["part"]), pa.list_(types[kind])) for name, kind in lists.items() if name not in rows}
+        return pa.RecordBatch.from_pydict({name: (rows | missing)[name] for name in ("part", *lists)})
+
+    def finish(found: pa.Table, model: pa.Table) -> pa.Table:
+        """Sums for each document over what is in one part."""
+        restaurants = held.value
+        rows = Rows(*flat(model, "key", "context", "spelling", "n"), restaurants.contexts)
+        own = found.filter(pc.is_valid(found["n_tokens"]))
+        rest = found.filter(pc.is_valid(found["key"]))
+        key, before, spelling = flat(rest, "key", "context", "spelling")
+        at, before = split_keys(key, before, restaurants.contexts)
+        opening, common = restaurants.opening()[before], at >= 0
+        # What a token gets if training text lacks its word, then its pair, and what if it has both.
+        score = opening + restaurants.unseen() + spelling
+        score[common] = opening[common] + np.log10(restaurants.common[at[common]])
+        likely, general = (np.log10(x) for x in restaurants.predict(rows, sweeps)[:2])
+        word = find(rows.key, key)
+        known = (word >= 0) & ~common
+        score[known] = opening[known] + general[word[known]]
+        pair = np.where(word >= 0, find(rows.owner * restaurants.contexts + rows.context, word * restaurants.contexts + before), -1)
+        score[pair >= 0] = likely[pair[pair >= 0]]
+        times = np.zeros(len(key))
+        times[known] = np.bincount(rows.owner, rows.counts, len(rows.key))[word[known]]
+        tokens = pa.table({
+            "doc_id": pc.list_flatten(rest["doc_id"]),
+            "n_tokens": np.zeros(len(key), np.int64),
+            "n_known": known.astype(np.int64),
+            "base_score": np.where(common, 0.0, base(times)),
+            "score": score,
+        })
+        direct = pa.table({name: pc.list_flatten(own[name]) for name in tokens.column_names})
+        total = pa.concat_tables([direct, tokens]).group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in sums])
+        return pa.table({"doc_id": total["doc_id"], **{name: total[f"{name}_sum"] for name in sums}})
+
+    dealt = texts.mapInArrow(start, "part int, " + ", ".join(f"{name} array<{kind}>" for name, kind in lists.items()))
+    met = dealt.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(finish, "doc_id long, " + ", ".join(f"{name} {kind}" for name, kind in sums.items()))
     return (
         met.groupBy("doc_id")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(own, F.col("n_known")).otherwise((rare & known).cast("long"))).alias("n_known"),
-            F.sum(F.when(own, F.col("base")).when(rare, F.log10((F.coalesce("times", F.lit(0)) + 0.1) / floor)).otherwise(0.0)).alias("base_score"),
-            F.sum(F.when(own | ~known, F.col("score")).otherwise(F.coalesce(after, F.col("general") + F.col("opening")).cast("double"))).alias("score"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in sums])
         .select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

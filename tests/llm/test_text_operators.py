@@ -5,8 +5,10 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -216,6 +218,21 @@ def test_language_scores_do_not_depend_on_layout_and_the_base_is_right(docs, emp
     assert language_model.score_texts(empty, apart).count() == 0
 
 
+def test_language_model_leaves_no_shuffled_data_of_its_tables(spark, docs):
+    folders = [Path(f.getPath()) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled() -> set[str]:
+        return {path.name for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    before = shuffled()
+    kept = language_model._keep(docs.groupBy("doc_id").count(), "counts")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:  # Spark deletes in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert kept.count() == len(ROWS)
+
+
 def test_quality_keeps_good_text(spark):
     rows = [(i, " ".join(random.choices(WORDS, k=80))) for i in range(300)] + [(i, " ".join(f"{w.upper()}!!" for w in random.choices(WORDS, k=80))) for i in range(300, 400)]
     labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 400, 2)], "doc_id long, quality int")
