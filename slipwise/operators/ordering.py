report_diff_positional: compute report lines once before sorting

Symptom: numbering a report's lines aggregated all slips' figures twice, so the query read far more shuffled data than it wrote.
Evidence: sorting first reads its input to find the ranges; in the stage profile both passes read the same 49 MB and 47 MB of aggregates.
Fix: number_rows keeps the unsorted lines in the checkpoint folder, and both passes of the sort read those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 577 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2700 -> 2069 s, shuffle 8.42 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 602 -> 553 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -49,5 +49,8 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "position"
     """Adds a 1-based ``name`` column giving each row's rank in ``order``.
 
     The order should be total (unique keys), so the numbering is repeatable.
+    Spark reads its input twice to sort it, first for the ranges that tasks
+    take; the rows are kept before, so that they are computed only once.
     """
-    return number_sorted_rows(df.orderBy(*order), name)
+    checkpoint_dir(df.sparkSession)
+    return number_sorted_rows(df.checkpoint().orderBy(*order), name)

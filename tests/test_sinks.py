@@ -83,6 +83,20 @@ def test_read_lines_positions(spark, scratch):
     assert [r["position"] for r in got] == list(range(1, len(lines) + 1))
 
 
+def test_number_rows_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(100, numPartitions=3).selectExpr("100 - id AS k", "IF(id % 9 = 0, NULL, 'x') AS line")
+    rows = number_rows(df.mapInArrow(pass_on, df.schema), ["k"]).orderBy("position").collect()
+    assert [(r["position"], r["k"], r["line"]) for r in rows] == [(k, k, None if (100 - k) % 9 == 0 else "x") for k in range(1, 101)]
+    assert computed.value == 100
+
+
 def test_number_rows_matches_sorted_order(spark):
     df = spark.range(0, 3000).select(((F.col("id") * 7919) % 3001).alias("k")).repartition(9)
     got = [(r["position"], r["k"]) for r in number_rows(df, ["k"]).orderBy("position").collect()]
