@@ -17,19 +17,15 @@ from slipwise.operators.skew import skew_join
 def report_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Lines found in only one report: (side, position, line).
 
-    Each side is anti-joined with the other side's distinct texts.  A text
-    repeated on many lines (an empty type line, say) is a hot key: its lines
-    are salted over many tasks.
+    The texts that both reports hold are found first, and one anti-join then takes
+    their lines out of both.  A text repeated on many lines (an empty type line,
+    say) is a hot key: its lines are salted over many tasks.
     """
-    right_texts = right.select("line").distinct()
-    left_texts = left.select("line").distinct()
-    only_left = skew_join(left, right_texts, "line", "left_anti").select(
-        F.lit("left").alias("side"), F.col("position").cast("bigint"), "line"
-    )
-    only_right = skew_join(right, left_texts, "line", "left_anti").select(
-        F.lit("right").alias("side"), F.col("position").cast("bigint"), "line"
-    )
-    return only_left.unionByName(only_right)
+    columns = (F.col("position").cast("bigint").alias("position"), "line")
+    both = left.select(F.lit("left").alias("side"), *columns).unionByName(right.select(F.lit("right").alias("side"), *columns))
+    sides = both.groupBy("line").agg(*[F.bool_or(F.col("side") == side).alias(side) for side in ("left", "right")])
+    shared = sides.where(F.col("left") & F.col("right")).select("line")
+    return skew_join(both, shared, "line", "left_anti").select("side", "position", "line")
 
 
 def report_diff_positional(left: DataFrame, right: DataFrame) -> DataFrame:
